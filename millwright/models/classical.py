@@ -2,7 +2,6 @@
 
 import json
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -15,6 +14,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +24,15 @@ from millwright.operators.splitting import SEED
 
 # A depth of None means unlimited, which in Spark ML is this many levels.
 _DEEPEST_TREE = 30
-_SPLIT_CANDIDATES = 64
+_INPUTS_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
+# Declaring the classes saves Spark ML a pass, and keeps two probabilities even if one class is absent.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_WORKING_COLUMNS = {
+    "featuresCol": "_features",
+    "rawPredictionCol": "_margin",
+    "probabilityCol": "_probability",
+    "predictionCol": "_prediction",
+}
 
 
 @dataclass(frozen=True)
@@ -33,12 +40,12 @@ class Candidate:
     """A kind of classifier with the settings that differ from its defaults."""
 
     model: str
-    settings: Mapping[str, Any] = field(default_factory=dict)
+    settings: dict[str, Any] = field(default_factory=dict)
     balanced: bool = True
 
     def describe(self) -> str:
         """The settings as JSON."""
-        return json.dumps(dict(self.settings))
+        return json.dumps(self.settings)
 
 
 @dataclass(frozen=True)
@@ -58,20 +65,18 @@ class ClassicalModel:
     def first_trees(self, count: int) -> "ClassicalModel":
         """The forest or boosted ensemble as it was after ``count`` trees."""
         ensemble = self.fitted._java_obj
-        jvm = SparkSession.active()._jvm
-        models, first = jvm.org.apache.spark.ml.classification, jvm.java.util.Arrays.copyOf
-        trees = first(ensemble.trees(), count)
+        models = SparkSession.active()._jvm.org.apache.spark.ml.classification
+        uid, trees, width = ensemble.uid(), ensemble.trees()[:count], ensemble.numFeatures()
         if isinstance(self.fitted, GBTClassificationModel):
-            weights = first(ensemble.treeWeights(), count)
-            shorter = models.GBTClassificationModel(ensemble.uid(), trees, weights, ensemble.numFeatures())
+            shorter = models.GBTClassificationModel(uid, trees, ensemble.treeWeights()[:count], width)
         else:
-            shorter = models.RandomForestClassificationModel(ensemble.uid(), trees, ensemble.numFeatures(), 2)
-        return replace(self, fitted=_with_column_names(type(self.fitted)(shorter)))
+            shorter = models.RandomForestClassificationModel(uid, trees, width, ensemble.numClasses())
+        return replace(self, fitted=_with_working_columns(type(self.fitted)(shorter)))
 
 
 def fit_classifier(candidate: Candidate, training: TrainingSet) -> ClassicalModel:
     """Fit one candidate on one training set."""
-    estimator = _with_column_names(_ESTIMATORS[candidate.model](training.size, **candidate.settings))
+    estimator = _with_working_columns(_ESTIMATORS[candidate.model](training, **candidate.settings))
     rows = training.rows.select(
         array_to_vector(F.col("inputs")).alias("_features"),
         F.col("label").alias("label", metadata=_BINARY_LABEL),
@@ -80,26 +85,28 @@ def fit_classifier(candidate: Candidate, training: TrainingSet) -> ClassicalMode
     return ClassicalModel(training.preparation, estimator.setWeightCol("weight").fit(rows))
 
 
-def _logistic_regression(rows: int, inverse_strength: float = 1.0) -> Estimator:
-    # Spark ML averages the loss over the weights, which sum to the number of rows; the penalty is meant for its sum.
-    return LogisticRegression(regParam=1 / (inverse_strength * rows), standardization=False, maxIter=2000, tol=1e-10)
+def _logistic_regression(training: TrainingSet, inverse_strength: float = 1.0) -> Estimator:
+    # Spark ML penalises the mean loss; the strength is meant for the summed loss.
+    penalty = 1 / (inverse_strength * training.size)
+    return LogisticRegression(regParam=penalty, standardization=False, maxIter=2000, tol=1e-10)
 
 
-def _decision_tree(_: int, depth: int | None = 8, criterion: str = "gini", **sizes: int) -> Estimator:
+def _decision_tree(_: TrainingSet, depth: int | None = 8, criterion: str = "gini", **sizes: int) -> Estimator:
     return DecisionTreeClassifier(impurity=criterion, **_tree_settings(depth, **sizes))
 
 
 def _random_forest(
-    _: int, trees: int = 100, depth: int | None = 10, inputs_per_split: str = "sqrt", **sizes: int
+    training: TrainingSet, trees: int = 100, depth: int | None = 10, inputs_per_split: str = "sqrt", **sizes: int
 ) -> Estimator:
+    inputs = max(1, math.floor(_INPUTS_PER_SPLIT[inputs_per_split](training.preparation.width)))
     # Cached node ids keep the growing forest from being sent to the executors at every level.
     return RandomForestClassifier(
-        numTrees=trees, featureSubsetStrategy=inputs_per_split, cacheNodeIds=True, **_tree_settings(depth, **sizes)
+        numTrees=trees, featureSubsetStrategy=str(inputs), cacheNodeIds=True, **_tree_settings(depth, **sizes)
     )
 
 
 def _gradient_boosting(
-    _: int, trees: int = 100, rate: float = 0.1, depth: int = 3, row_share: float = 1.0, **sizes: int
+    _: TrainingSet, trees: int = 100, rate: float = 0.1, depth: int = 3, row_share: float = 1.0, **sizes: int
 ) -> Estimator:
     return GBTClassifier(maxIter=trees, stepSize=rate, subsamplingRate=row_share, **_tree_settings(depth, **sizes))
 
@@ -109,13 +116,14 @@ def _tree_settings(depth: int | None, smallest_leaf: int = 1, smallest_split: in
     return {
         "maxDepth": _DEEPEST_TREE if depth is None else depth,
         "minInstancesPerNode": max(smallest_leaf, math.ceil(smallest_split / 2)),
-        "maxBins": _SPLIT_CANDIDATES,
         "seed": SEED,
     }
 
 
-def _with_column_names(stage):
-    return stage.setFeaturesCol("_features").setProbabilityCol("_probability").setRawPredictionCol("_raw").setPredictionCol("_prediction")
+def _with_working_columns(stage: Params) -> Params:
+    for name, column in _WORKING_COLUMNS.items():
+        stage.set(stage.getParam(name), column)
+    return stage
 
 
 _ESTIMATORS = {

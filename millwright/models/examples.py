@@ -28,6 +28,19 @@ class TrainingSet:
     preparation: Preparation
 
 
+@dataclass(frozen=True)
+class CrossValidation:
+    """Examples with one training set per fold, which leaves that fold out, and one of ``everything``."""
+
+    examples: DataFrame
+    folds: Sequence[TrainingSet]
+    everything: TrainingSet
+
+    def held_out(self, fold: int) -> DataFrame:
+        """The examples that the training set of this fold leaves out."""
+        return self.examples.where(F.col("fold") == fold)
+
+
 def prepare_examples(history: DataFrame, unlabelled_as_healthy: bool = False) -> DataFrame:
     """The feature table with ``label``, ``split``, ``fold`` and ``monitor``, stored for repeated passes.
 
@@ -52,14 +65,11 @@ def is_test() -> Column:
     return F.col("split") == "test"
 
 
-def train_or_test() -> Column:
-    """The ``split`` as classifiers see it: they train on the validation rows too."""
-    return F.when(is_test(), "test").otherwise("train").alias("split")
-
-
-def without_each_fold(pool: Column) -> list[Column]:
-    """For each fold, the rows of ``pool`` that its model may learn from."""
-    return [pool & (F.col("fold") != fold) for fold in range(FOLDS)]
+def cross_validation(examples: DataFrame, features: Sequence[str]) -> CrossValidation:
+    """Prepare the training sets for cross-validating on ``examples``, all in the same passes."""
+    subsets = [F.col("fold") != fold for fold in range(FOLDS)]
+    *folds, everything = training_sets(examples, features, [*subsets, F.lit(True)])
+    return CrossValidation(examples, folds, everything)
 
 
 def training_sets(examples: DataFrame, features: Sequence[str], subsets: Sequence[Column]) -> list[TrainingSet]:

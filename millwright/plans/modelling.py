@@ -11,7 +11,7 @@ from millwright.jobs import training
 from millwright.models import importance, neural, scoring, tuning
 from millwright.models.artifacts import Artifact, load_artifact, publish_artifact
 from millwright.models.classical import Candidate, ClassicalModel, fit_classifier
-from millwright.models.examples import is_test, prepare_examples, train_or_test, training_sets, without_each_fold
+from millwright.models.examples import cross_validation, is_test, prepare_examples, training_sets
 from millwright.operators.features import feature_table
 from millwright.session import run_together, small_frame
 from millwright.sources.storage import scratch_folder
@@ -44,29 +44,26 @@ def gradient_boosting_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example's failure probability from a logistic regression that never saw it."""
-    examples = _examples(spark, data_dir)
-    folds = training_sets(examples, MEASUREMENTS, without_each_fold(F.lit(True)))
-    scores = tuning.out_of_fold_scores(examples, folds, [Candidate("logistic_regression")])
+    validation = cross_validation(_examples(spark, data_dir), MEASUREMENTS)
+    scores = tuning.out_of_fold_scores(validation, [Candidate("logistic_regression")])
     return scores.select("udi", "label", "fold", F.col("score").alias("probability"))
 
 
 def cross_validated_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four untuned classifiers compared by five-fold cross-validation."""
-    examples, pool = _examples(spark, data_dir), ~is_test()
-    folds = training_sets(examples, BASIC_FEATURES, without_each_fold(pool))
-    return tuning.baseline_results(tuning.out_of_fold_scores(examples.where(pool), folds, tuning.BASELINES))
+    return tuning.compare_baselines(_examples(spark, data_dir))
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate 42 settings of four classifiers, and refit and save each classifier's best."""
-    search = tuning.search_settings(_examples(spark, data_dir), tuning.draw_candidates())
+    searches = tuning.search_settings(_examples(spark, data_dir), tuning.draw_candidates())
     folder = scratch_folder(spark, "tuned-models")
     saves = [
-        partial(publish_artifact, spark, Artifact(model, name, DEFAULT_THRESHOLD), f"{folder}/{name}")
-        for name, model in search.models.items()
+        partial(publish_artifact, spark, Artifact(search.model, name, DEFAULT_THRESHOLD), f"{folder}/{name}")
+        for name, search in searches.items()
     ]
     run_together(spark, saves)
-    return search.results
+    return tuning.search_report(spark, searches)
 
 
 def train_classical_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,10 +168,15 @@ def _fit_on_train_rows(examples: DataFrame, model: str) -> ClassicalModel:
 
 
 def _score_examples(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    examples, probability = _examples(spark, data_dir), F.col("score")
-    prediction = alert(probability, DEFAULT_THRESHOLD)
+    examples = _examples(spark, data_dir)
     scored = _fit_on_train_rows(examples, model).score(examples)
-    return scored.select("udi", "label", train_or_test(), probability.alias("probability"), prediction.alias("prediction"))
+    return scored.select(
+        "udi",
+        "label",
+        F.when(is_test(), "test").otherwise("train").alias("split"),
+        F.col("score").alias("probability"),
+        alert(F.col("score"), DEFAULT_THRESHOLD).alias("prediction"),
+    )
 
 
 def _save_network_and_detector(examples: DataFrame) -> list[str]:

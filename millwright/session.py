@@ -1,7 +1,7 @@
 """Creating a Spark session, and the small things jobs need from one."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 import pyarrow as pa
@@ -33,11 +33,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
-    """Submit independent Spark actions side by side and return their results in order."""
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
+) -> list[Result]:
+    """Run independent Spark actions side by side and return their results. After a failure, no more start."""
     pool = ThreadPoolExecutor(at_once)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        for future in as_completed(futures):
+            future.result()
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
