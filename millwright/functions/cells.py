@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millwright.columns import TEXT_COLUMNS
+from millwright.functions.rules import in_range
 from millwright.functions.text import strip
 
 # What exporters write for "no value", after trimming and upper-casing.
@@ -16,7 +17,7 @@ _DECIMAL = r"(?U)\A\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]
 def typed_cell(name: str, cell: Column) -> Column:
     """The cleaned value of a cell in the reading column ``name``."""
     if name in TEXT_COLUMNS:
-        return category(cell)
+        return F.when(in_range(name, cell), cell).otherwise(category(cell))
     return whole_number(cell) if name == "udi" else number(cell)
 
 
@@ -33,7 +34,9 @@ def is_missing(cell: Column | str) -> Column:
 
 def number(cell: Column) -> Column:
     """The cell as a double if it is a finite decimal in ASCII digits, with optional sign and exponent."""
-    value = _decimal_text(cell).try_cast("double")
+    # Between a leading 1-9 and a final digit, the cast accepts only decimals, so most cells skip the pattern.
+    plain = (cell >= "1") & (cell < ":") & F.substring(cell, -1, 1).between("0", "9")
+    value = F.when(cell == "0", 0.0).otherwise(F.when(plain, cell).otherwise(_decimal_text(cell)).try_cast("double"))
     # value - value is NaN for an overflow such as '1e999'; otherwise it is 0 and turns -0.0 into 0.0.
     return F.nanvl(value + (value - value), F.lit(None).cast("double"))
 

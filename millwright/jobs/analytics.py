@@ -52,3 +52,12 @@ def run_reports(store: Store, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
         "query_no int, query_name string, result_rows long, preview_rows int, "
         "preview array<string>, column_names array<string>",
     )
+
+
+def show_reports(store: Store, preview_rows: int = PREVIEW_ROWS) -> int:
+    """Print each report's column names and first rows, and return the number of reports run."""
+    results = run_reports(store, preview_rows).collect()
+    for result in results:
+        print(f"\n{result.query_no}. {result.query_name} ({result.result_rows} rows)")
+        print(SEPARATOR.join(result.column_names), *result.preview, sep="\n")
+    return len(results)

@@ -10,13 +10,11 @@ from millwright.operators.cleaning import clean_cells
 from millwright.operators.joins import lookup_join
 from millwright.operators.layout import union_all
 from millwright.operators.validation import ERROR, WARNING, Check, failed_checks, findings, validate
-from millwright.sources.csv_tables import read_raw_csv, write_processed_csv
+from millwright.sources.csv_tables import PROCESSED_CSV, read_raw_csv, write_processed_csv
 from millwright.sources.csv_uploads import read_records, split_files
 from millwright.sources.storage import materialize
 from millwright.sources.versions import VersionedFolder, write_tables
 
-PROCESSED_CSV = "processed.csv"
-
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -59,7 +57,7 @@ def _judge(split: DataFrame, readings: DataFrame) -> DataFrame:
         Check("missing", "extra_columns", ERROR, F.exists("extra_cells", F.isnull)),
         Check("extra_columns", "*", WARNING, F.size("extra_cells") > 0),
     ]
-    results = validate(readings, ["file_name"], known_distinct=True, extra_checks=extra_checks)
+    results = validate(readings, ["file_name"], compare_rows=False, extra_checks=extra_checks)
     problem = F.col("problem")
     raw_rows = F.when(problem.isNull(), F.size("records").cast("long"))
     outlines = split.select("file_name", problem, "missing_columns", "extra_columns", raw_rows.alias("raw_rows"))

@@ -11,7 +11,8 @@ from millwright.operators.cleaning import clean_cells, invalid_lines
 from millwright.operators.joins import lookup_join
 from millwright.operators.layout import spread
 from millwright.operators.profiling import column_profile
-from millwright.operators.validation import findings, validate
+from millwright.operators.validation import WARNING, Check, check_report, findings, validate
+from millwright.sources.csv_tables import PROCESSED_CSV, write_processed_csv
 from millwright.sources.storage import materialize
 from millwright.sources.versions import VersionedFolder
 
@@ -34,7 +35,7 @@ def assess_deliveries(raw: DataFrame, output: str) -> dict[str, DataFrame]:
         failures.alias("failures"),
         percent(failures, F.count_if(F.col(TARGET).isin(0, 1))).alias("failure_rate_pct"),
     )
-    verdicts = materialize(sizes.join(validate(readings, ["delivery_id"], known_distinct=True), "delivery_id"))
+    verdicts = materialize(sizes.join(validate(readings, ["delivery_id"], compare_rows=False), "delivery_id"))
     tables = {
         "summary": verdicts.select(*sizes.columns, F.col("passed").alias("validation_passed")),
         "findings": findings(verdicts, ["delivery_id"]),
@@ -52,3 +53,21 @@ def quarantine_lines(raw: DataFrame, output: str) -> DataFrame:
     """Publish and return the ``quarantine`` table: every invalid line with its raw cells and reasons."""
     tables = {"quarantine": invalid_lines(spread(raw, *LINE_KEY))}
     return VersionedFolder(raw.sparkSession, output).publish(tables)["quarantine"]
+
+
+def process_data_set(raw: DataFrame, output: str | None, max_missing_pct: float = 0.0) -> DataFrame:
+    """Clean and validate raw readings as one data set, and return the report of all checks.
+
+    If it passes and there is an ``output``, it is published as a processed CSV table. Extra columns are kept,
+    count when rows are compared, and earn a warning.
+    """
+    readings = materialize(clean_cells(raw).distinct())
+    extras = [name for name in readings.columns if name not in READING_COLUMNS]
+    warnings = [Check("extra_column", name, WARNING, F.lit(True)) for name in extras]
+    result = materialize(
+        validate(readings, max_missing_pct=max_missing_pct, compare_rows=False, extra_checks=warnings)
+    )
+    if output is not None and result.first().passed:
+        with VersionedFolder(raw.sparkSession, output).publishing() as folder:
+            write_processed_csv(readings, f"{folder}/{PROCESSED_CSV}")
+    return check_report(result)

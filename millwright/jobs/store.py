@@ -2,24 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
-from millwright.columns import LINE_KEY, MEASUREMENTS
+from millwright.columns import IDENTIFIERS, LINE_KEY
+from millwright.functions.numbers import finite
 from millwright.operators.cleaning import invalid_lines, valid_lines
 from millwright.operators.joins import lookup_join
-from millwright.operators.layout import spread
-from millwright.operators.store import STORE_COLUMNS, Store, key_audit
+from millwright.operators.layout import spread, union_all
+from millwright.operators.store import STORE_TABLES, Store, key_audit
 from millwright.operators.upsert import merge_readings
 from millwright.operators.validation import ERROR, Check, findings, validate
-from millwright.sources.storage import materialize, write_table
-from millwright.sources.tables import SCHEMAS, read_table
+from millwright.sources.storage import write_table
+from millwright.sources.tables import conform, read_table
 from millwright.sources.versions import VersionedFolder, resolve, table_path, write_tables
 
 
 def open_store(spark: SparkSession, path: str) -> Store:
     """Open a published store, or any folder that holds the three tables. A missing table is an error."""
     folder = resolve(spark, path)
-    return Store(**{table: read_table(spark, folder, table) for table in STORE_COLUMNS})
+    return Store(**{table: read_table(spark, folder, table) for table in STORE_TABLES})
+
+
+def batch_errors(readings: DataFrame, batch: str = "batch_id") -> DataFrame:
+    """The errors that keep batches of typed readings out of the store, with their numbers of violations."""
+    # Speed and wear are stored as integers, which would silently cut off a fraction.
+    fractions = [
+        Check("whole_number", name, ERROR, ~finite(name).try_cast("int").eqNullSafe(finite(name)))
+        for name in ("rotational_speed_rpm", "tool_wear_min")
+    ]
+    # A repeated row also repeats its udi, so whole rows need not be compared.
+    results = validate(readings, [batch], compare_rows=False, extra_checks=fractions)
+    errors = findings(results, [batch]).where(F.col("severity") == ERROR).drop("severity")
+    return union_all([errors, *(_ids_in_other_batches(readings, batch, name) for name in IDENTIFIERS)])
 
 
 def build_store(readings: DataFrame, path: str, batch: str = "batch_id") -> tuple[Store, DataFrame]:
@@ -29,22 +42,11 @@ def build_store(readings: DataFrame, path: str, batch: str = "batch_id") -> tupl
     Nothing is published if the written tables violate a key.
     """
     spark = readings.sparkSession
-    stored_types = StructType.fromDDL(f"{SCHEMAS['observations']}, {SCHEMAS['failures']}")
-    # Speed and wear are stored as integers; a fraction would silently be cut off.
-    lossy = [
-        Check("whole_number", field.name, ERROR, ~F.col(field.name).try_cast("int").eqNullSafe(F.col(field.name)))
-        for field in stored_types
-        if field.name in MEASUREMENTS and field.dataType == IntegerType()
-    ]
-    results = validate(readings, [batch], extra_checks=lossy)
-    errors = findings(results, [batch]).where(F.col("severity") == ERROR).drop("severity")
-
     with VersionedFolder(spark, path).publishing() as folder:
-        errors = errors.unionByName(_shared_product_ids(readings, batch))
-        refused = write_table(errors, table_path(folder, "refused_batches"))
+        refused = write_table(batch_errors(readings, batch), table_path(folder, "refused_batches"))
         sound = lookup_join(readings, refused.select(batch), batch, spread_by=["udi"], how="left_anti")
-        typed = sound.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in stored_types})
-        store = Store(**write_tables(spark, Store.from_readings(typed).tables, folder))
+        tables = {table: conform(sound, table) for table in STORE_TABLES}
+        store = Store(**write_tables(spark, tables, folder))
         violated = key_audit(store).where(F.col("violations") > 0).collect()
         if violated:
             raise RuntimeError(f"The written store violates its keys: {violated}")
@@ -62,13 +64,13 @@ def upsert_readings(store: Store, raw: DataFrame, path: str) -> dict[str, DataFr
     return output.publish({"readings": merge_readings(current, valid_lines(lines)), "rejected": invalid_lines(lines)})
 
 
-def _shared_product_ids(readings: DataFrame, batch: str) -> DataFrame:
-    """Per batch, the rows whose product id also occurs in another batch."""
-    uses = materialize(readings.dropna(subset="product_id").groupBy("product_id", batch).count())
-    shared = uses.groupBy("product_id").agg(F.count("*").alias("batches")).where(F.col("batches") > 1)
+def _ids_in_other_batches(readings: DataFrame, batch: str, identifier: str) -> DataFrame:
+    """Per batch, the number of rows whose id also occurs in another batch."""
+    spans = readings.groupBy(identifier).agg((F.min(batch) < F.max(batch)).alias("shared"))
+    shared = spans.where("shared").select(identifier)
     return (
-        lookup_join(uses, shared, "product_id", spread_by=[batch], how="left_semi")
+        lookup_join(readings, shared, identifier, spread_by=[batch, *IDENTIFIERS], how="left_semi")
         .groupBy(batch)
-        .agg(F.sum("count").alias("violations"))
-        .withColumns({"check_name": F.lit("id_in_other_batch"), "column_name": F.lit("product_id")})
+        .agg(F.count("*").alias("violations"))
+        .withColumns({"check_name": F.lit("id_in_other_batch"), "column_name": F.lit(identifier)})
     )

@@ -20,10 +20,10 @@ def clean_cells(raw: DataFrame) -> DataFrame:
     return evaluate_once(raw.withColumns(typed))
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
+def clean_readings(raw: DataFrame, allow_empty: bool = False) -> DataFrame:
     """The distinct cleaned readings. Cleaning the result again changes nothing."""
     require_columns(raw, READING_COLUMNS)
-    if raw.isEmpty():
+    if not allow_empty and raw.isEmpty():
         raise ValueError("Cannot clean an empty data set")
     return clean_cells(spread(raw.select(*READING_COLUMNS), *READING_COLUMNS)).distinct()
 

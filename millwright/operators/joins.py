@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millwright.operators.layout import union_all
 from millwright.operators.running import running_aggregates, with_range_bucket
 from millwright.session import shuffle_width
+from millwright.sources.storage import materialize
 
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -72,6 +73,6 @@ def as_of_join(
             ),
         ]
     )
-    bucketed = with_range_bucket(timeline, F.col("_time"))
+    bucketed = with_range_bucket(materialize(timeline), F.col("_time"))
     latest = running_aggregates(bucketed, [key], ["_time", "_is_row"], {name: F.col(name)}, combine=F.max)
     return latest.where("_is_row").select(*rows.columns, name)

@@ -15,12 +15,9 @@ from millwright.sources.storage import materialize
 
 DETAILS_VIEW = "failure_observation_details"
 
-# The columns of each table, primary key first.
-STORE_COLUMNS = {
-    "products": ("product_id", "product_type"),
-    "observations": ("udi", "product_id", *MEASUREMENTS),
-    "failures": ("udi", *LABELS),
-}
+STORE_TABLES = ("products", "observations", "failures")
+
+_NOT_NULL = {"products": ("product_type",), "observations": ("product_id", *MEASUREMENTS), "failures": LABELS}
 _RANGE_CHECKED = {"products": ("product_type",), "observations": ("udi", *MEASUREMENTS), "failures": LABELS}
 _AUDIT_COLUMNS = ("table_name", "constraint_kind", "column_name", "violations")
 
@@ -34,16 +31,6 @@ class Store:
     failures: DataFrame
     _labelled: DataFrame | None = None
 
-    @classmethod
-    def from_readings(cls, readings: DataFrame) -> "Store":
-        """Normalise readings whose ``udi`` and ``product_id`` are both unique."""
-        return cls(**{table: readings.select(*columns) for table, columns in STORE_COLUMNS.items()})
-
-    @property
-    def tables(self) -> dict[str, DataFrame]:
-        """The tables by name."""
-        return {table: getattr(self, table) for table in STORE_COLUMNS}
-
     @cached_property
     def labelled(self) -> DataFrame:
         """The observations that have labels."""
@@ -104,7 +91,8 @@ def orphan_rows(store: Store) -> DataFrame:
 
 def constraint_audit(store: Store) -> DataFrame:
     """Count the violations of every constraint of the store's schema; Parquet enforces none of them."""
-    return union_all([key_audit(store), *(_value_audit(table, rows) for table, rows in store.tables.items())])
+    values = [_value_audit(table, getattr(store, table)) for table in STORE_TABLES]
+    return union_all([key_audit(store), *values])
 
 
 def key_audit(store: Store) -> DataFrame:
@@ -133,12 +121,12 @@ def key_audit(store: Store) -> DataFrame:
 
 
 def _value_audit(table: str, rows: DataFrame) -> DataFrame:
-    columns = STORE_COLUMNS[table]
-    constraints = [(table, "not_null", name, F.count_if(F.isnull(name))) for name in columns[1:]]
+    constraints = [(table, "not_null", name, F.count_if(F.isnull(name))) for name in _NOT_NULL[table]]
     constraints += [(table, "check", name, F.count_if(~in_range(name))) for name in _RANGE_CHECKED[table]]
     if table == "products":
         constraints.append((table, "prefix", "product_id", F.count_if(~prefix_matches())))
-    return _audit(rows.withColumns({name: finite(name) for name in columns if name in MEASUREMENTS}), constraints)
+    measured = {name: finite(name) for name in rows.columns if name in MEASUREMENTS}
+    return _audit(rows.withColumns(measured), constraints)
 
 
 def _key_usage(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -43,7 +43,7 @@ def validate(
     *,
     max_missing_pct: float = 0.0,
     expected_rows: int = EXPECTED_ROWS,
-    known_distinct: bool = False,
+    compare_rows: bool = True,
     extra_checks: Sequence[Check] = (),
 ) -> DataFrame:
     """Run all checks on each data set named by the ``by`` columns, or on the whole frame without them.
@@ -51,8 +51,9 @@ def validate(
     Gives one row per data set: ``total_rows``, ``passed`` and ``checks``, an array of (``check_name``,
     ``column_name``, ``severity``, ``violations``). Errors fail a data set; warnings never do.
 
-    A column's missing values count only if their share exceeds ``max_missing_pct``. ``known_distinct``
-    saves the shuffle that looks for repeated rows. Each of ``extra_checks`` is a condition on a row.
+    A column's missing values count only if their share exceeds ``max_missing_pct``. Turning
+    ``compare_rows`` off saves the shuffle that looks for repeated rows. Each of ``extra_checks`` is a
+    condition on a row.
     """
     check_schema(readings)
     schema = readings.schema
@@ -67,7 +68,7 @@ def validate(
         )
     )
     unique_keys = {name: [name] for name in IDENTIFIERS}
-    if not known_distinct:
+    if compare_rows:
         unique_keys["rows"] = [name for name in readings.columns if name not in by]
     distinct_counts = [
         readings.select(*by, *columns).distinct().groupBy(*by).agg(F.count("*").alias(f"distinct_{name}"))
@@ -84,7 +85,7 @@ def validate(
             found = F.when(found * 100.0 > total * max_missing_pct, found).otherwise(0)
         checks.append(check._replace(violations=found))
     checks += [
-        Check("duplicate_row", "*", ERROR, F.lit(0) if known_distinct else total - F.col("distinct_rows")),
+        Check("duplicate_row", "*", ERROR, total - F.col("distinct_rows") if compare_rows else F.lit(0)),
         *(Check("duplicate_id", name, ERROR, total - F.col(f"distinct_{name}")) for name in IDENTIFIERS),
         Check("empty", "*", ERROR, total == 0),
         Check("row_count", "*", WARNING, total != expected_rows),

@@ -37,6 +37,12 @@ def anomaly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.error_thresholds(scored, _MODEL)
 
 
+def detector_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detector's validation precision, recall and F1 at 300 error thresholds."""
+    scored = _scores_of(spark, data_dir, _kind("detector")).where(_holdout("validation"))
+    return thresholds.error_sweep(scored, _MODEL).drop("p95_threshold", "p99_threshold")
+
+
 def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class for each model that has a threshold."""
     return evaluation.per_class_report(_scores_with_thresholds(spark, data_dir), _MODEL_AND_HOLDOUT)

@@ -42,22 +42,28 @@ SELECT model_id, policy, threshold, {_QUALITY}, 5000 * fn + 100 * fp AS cost
 FROM policies LEFT JOIN (SELECT model_id, score, label FROM scored WHERE holdout = 'test') USING (model_id)
 GROUP BY model_id, policy, threshold"""
 
-ANOMALY_THRESHOLDS = f"""
-WITH {_SCORED},
-errors AS (SELECT model_id, score, label FROM scored WHERE holdout = 'validation' AND model_kind = 'detector'),
+_ERROR_SWEEP = f"""{_SCORED},
+errors AS (
+    SELECT model_id, score, label FROM scored WHERE holdout = 'validation' AND model_kind = 'detector'),
 limits AS (
     SELECT model_id, quantile_cont(score, 0.95::DOUBLE) FILTER (label = 0) AS p95_threshold,
            quantile_cont(score, 0.99::DOUBLE) FILTER (label = 0) AS p99_threshold,
            min(score) AS low, quantile_cont(score, 0.995::DOUBLE) AS high
     FROM errors GROUP BY model_id),
 candidates AS (
-    SELECT *, unnest(list_transform(range(299), lambda i: low + i * ((high - low) / 299)) || [high]) AS threshold
-    FROM limits),
+    SELECT model_id, step, if(step = 299, high, low + step * ((high - low) / 299)) AS threshold
+    FROM (SELECT *, unnest(range(300))::INT AS step FROM limits)),
 sweep AS (
-    SELECT model_id, p95_threshold, p99_threshold, threshold, {_QUALITY}
-    FROM candidates JOIN errors USING (model_id) GROUP BY model_id, p95_threshold, p99_threshold, threshold)
+    SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC, step) = 1 AS best
+    FROM (SELECT model_id, step, threshold, {_QUALITY}
+          FROM candidates JOIN errors USING (model_id) GROUP BY model_id, step, threshold))"""
+
+DETECTOR_THRESHOLD_SWEEP = f"WITH {_ERROR_SWEEP} SELECT * FROM sweep"
+
+ANOMALY_THRESHOLDS = f"""
+WITH {_ERROR_SWEEP}
 SELECT model_id, p95_threshold, p99_threshold, threshold AS f1_threshold, f1 AS validation_f1
-FROM sweep QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC, threshold) = 1"""
+FROM sweep JOIN limits USING (model_id) WHERE best"""
 
 PER_CLASS_REPORT = f"""
 WITH {_SCORED},

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.columns import LINE_KEY
+from millwright.columns import LINE_KEY, READING_COLUMNS
 from millwright.jobs.ingest import ingest_uploads
 from millwright.jobs.quality import assess_deliveries, quarantine_lines
 from millwright.operators import cleaning, profiling, validation
 from millwright.operators.layout import spread
 from millwright.sources import csv_uploads
+from millwright.sources.csv_tables import read_processed_csv, write_processed_csv
 from millwright.sources.storage import materialize, scratch_folder, write_table
 from millwright.sources.tables import read_table
 
@@ -17,6 +18,11 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_uploads(read_table(spark, data_dir, "csv_exports"), scratch_folder(spark, "ingest")).summary
 
 
+def upload_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every error and warning of every uploaded file, without publishing anything."""
+    return ingest_uploads(read_table(spark, data_dir, "csv_exports"), output=None).findings
+
+
 def parse_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all usable uploads as text cells. The other files are reported in a table of their own."""
     split = materialize(csv_uploads.split_files(read_table(spark, data_dir, "csv_exports")))
@@ -34,6 +40,19 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_deliveries(_raw_lines(spark, data_dir), scratch_folder(spark, "quality"))["summary"]
 
 
+def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every error and warning of every delivery."""
+    return assess_deliveries(_raw_lines(spark, data_dir), scratch_folder(spark, "quality"))["findings"]
+
+
+def processed_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct valid readings, written as a processed CSV table and read back from it."""
+    valid = cleaning.valid_lines(spread(_raw_lines(spark, data_dir), *LINE_KEY))
+    path = scratch_folder(spark, "processed")
+    write_processed_csv(materialize(valid.select(*READING_COLUMNS).distinct()), path)
+    return read_processed_csv(spark, path)
+
+
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct typed readings, invalid values included."""
     return cleaning.clean_readings(_raw_lines(spark, data_dir))
@@ -41,8 +60,8 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check over the cleaned readings, with one overall verdict."""
-    readings = materialize(clean_readings(spark, data_dir))
-    return validation.check_report(validation.validate(readings, known_distinct=True))
+    readings = materialize(cleaning.clean_readings(_raw_lines(spark, data_dir), allow_empty=True))
+    return validation.check_report(validation.validate(readings, compare_rows=False))
 
 
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +71,8 @@ def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that several different readings claim."""
-    return validation.duplicate_identifiers(clean_readings(spark, data_dir))
+    readings = cleaning.clean_readings(_raw_lines(spark, data_dir), allow_empty=True)
+    return validation.duplicate_identifiers(readings)
 
 
 def bad_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:

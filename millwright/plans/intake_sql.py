@@ -76,6 +76,23 @@ WITH {CLEANED_LINES},
 checks (check_name, column_name, severity, violations, total_rows) AS ({_CHECK_RESULTS})
 SELECT *, bool_and(severity = 'warning' OR violations = 0) OVER () AS passed FROM checks"""
 
+
+def findings_per(group: str, rows: str) -> str:
+    """The checks that find violations, for each value of the column ``group`` in the typed ``rows``."""
+    return union(
+        f"""SELECT {group}, '{check}' AS check_name, '{column}' AS column_name, '{severity}' AS severity,
+                   ({count})::BIGINT AS violations
+            FROM {rows} GROUP BY {group} HAVING violations > 0"""
+        for check, column, severity, count in _CHECKS
+    )
+
+
+DELIVERY_FINDINGS = f"""
+WITH {CLEANED_LINES}, per_delivery AS (SELECT DISTINCT delivery_id, {_READING} FROM lines)
+{findings_per("delivery_id", "per_delivery")}"""
+
+PROCESSED_CSV_ROUND_TRIP = f"WITH {CLEANED_LINES} SELECT DISTINCT {_READING} FROM lines WHERE len(reasons) = 0"
+
 DUPLICATE_IDENTIFIERS = f"WITH {CLEANED_LINES} " + union(
     f"""SELECT '{name}' AS id_column, {name}::VARCHAR AS id_value, count(*) AS row_count,
                count(DISTINCT {partner}) AS partner_ids, min(udi) AS first_udi, max(udi) AS last_udi

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.columns import READING_COLUMNS
 from millwright.jobs.analytics import run_reports
-from millwright.jobs.store import build_store, open_store, upsert_readings
+from millwright.jobs.store import batch_errors, build_store, open_store, upsert_readings
 from millwright.operators import reports, store
 from millwright.sources.storage import scratch_folder
 from millwright.sources.tables import read_table
@@ -16,6 +16,11 @@ def build_relational_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return built.create_details_view()
 
 
+def refused_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each batch of the history that cannot be loaded into a store is refused."""
+    return batch_errors(read_table(spark, data_dir, "reading_history"))
+
+
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings after the valid raw lines have been merged in."""
     raw = read_table(spark, data_dir, "raw_readings")

@@ -1,8 +1,8 @@
 """The queries over the relational store, stated in DuckDB SQL."""
 
-from millwright.columns import LABELS, MEASUREMENTS, MODE_FLAGS, READING_COLUMNS
+from millwright.columns import IDENTIFIERS, LABELS, MEASUREMENTS, MODE_FLAGS, READING_COLUMNS
 from millwright.plans.common_sql import IN_RANGE, each, finite, percent, union
-from millwright.plans.intake_sql import CLEANED_LINES
+from millwright.plans.intake_sql import CLEANED_LINES, findings_per
 
 _READING = each("@", READING_COLUMNS)
 _LABELLED = "observations JOIN failures USING (udi)"
@@ -113,6 +113,14 @@ WITH judged AS (
     FROM reading_history)
 SELECT {_READING} FROM judged QUALIFY bool_and(sound) OVER (PARTITION BY batch_id)"""
 
+_SHARED_IDS = """SELECT batch_id, 'id_in_other_batch', '@', count(*) FROM history
+    WHERE @ IN (SELECT @ FROM history GROUP BY @ HAVING count(DISTINCT batch_id) > 1) GROUP BY batch_id"""
+
+REFUSED_BATCHES = f"""
+WITH history AS (SELECT * REPLACE ({each(f"{finite('@')} AS @", MEASUREMENTS)}) FROM reading_history)
+SELECT * EXCLUDE (severity) FROM ({findings_per("batch_id", "history")}) WHERE severity = 'error'
+UNION ALL {each(_SHARED_IDS, IDENTIFIERS, " UNION ALL ")}"""
+
 UPSERT_OBSERVATIONS = f"""
 WITH {CLEANED_LINES},
 stored AS ({OBSERVATION_DETAILS}),

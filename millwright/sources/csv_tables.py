@@ -8,6 +8,9 @@ from millwright.columns import CSV_HEADERS, READING_COLUMNS, require_columns
 from millwright.operators.cleaning import clean_cells, with_integer_labels
 from millwright.sources.storage import require_path
 
+# The name of the processed table within a published version.
+PROCESSED_CSV = "processed.csv"
+
 # RFC 4180: quotes are doubled, and padding belongs to the cell.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # What exporters call a row-number column, and what Spark calls a column without a name.

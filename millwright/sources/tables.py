@@ -3,13 +3,14 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millwright.columns import LABELS, NUMERIC_FEATURES, READING_COLUMNS
 from millwright.sources.storage import require_path
 from millwright.sources.versions import table_path
 
 
-def fields(names: tuple[str, ...], data_type: str) -> str:
+def _fields(names: tuple[str, ...], data_type: str) -> str:
     """Schema text for several columns of one type."""
     return ", ".join(f"{name} {data_type}" for name in names)
 
@@ -23,16 +24,16 @@ _MEASUREMENTS = (
 
 SCHEMAS = {
     "csv_exports": _FILES,
-    "raw_readings": f"delivery_id long, line_no int, exported_at timestamp, {fields(READING_COLUMNS, 'string')}",
-    "reading_history": f"udi long, batch_id long, {_PRODUCT}, {_MEASUREMENTS}, {fields(LABELS, 'int')}",
+    "raw_readings": f"delivery_id long, line_no int, exported_at timestamp, {_fields(READING_COLUMNS, 'string')}",
+    "reading_history": f"udi long, batch_id long, {_PRODUCT}, {_MEASUREMENTS}, {_fields(LABELS, 'int')}",
     "products": _PRODUCT,
     "observations": f"udi long, product_id string, {_MEASUREMENTS}",
-    "failures": f"udi long, {fields(LABELS, 'int')}",
+    "failures": f"udi long, {_fields(LABELS, 'int')}",
     "model_registry": "model_id long, model_name string, model_kind string, threshold double",
     "model_scores": "udi long, model_id long, holdout string, score double",
     "scoring_requests": (
         "request_id long, session_id long, requested_at timestamp, product_type string, "
-        + fields(NUMERIC_FEATURES, "double")
+        + _fields(NUMERIC_FEATURES, "double")
     ),
     "manual_files": _FILES,
     "chat_messages": (
@@ -56,6 +57,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """The columns of a standard table, taken from ``rows`` and cast to their declared types."""
+    return rows.select(*(rows[field.name].cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
+
+
 def _existing_table(spark: SparkSession, data_dir: str, name: str) -> str:
     path = table_path(data_dir, name)
     require_path(spark, path, f"Table {name}")
