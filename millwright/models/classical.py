@@ -91,7 +91,8 @@ def _logistic_regression(training: TrainingSet, inverse_strength: float = 1.0) -
     return LogisticRegression(regParam=penalty, standardization=False, maxIter=2000, tol=1e-10)
 
 
-def _decision_tree(_: TrainingSet, depth: int | None = 8, criterion: str = "gini", **sizes: int) -> Estimator:
+def _decision_tree(_: TrainingSet, depth: int | None = 5, criterion: str = "gini", **sizes: int) -> Estimator:
+    # A deeper single tree isolates the few failures in tiny leaves, and gives unseen ones a probability of 0.
     return DecisionTreeClassifier(impurity=criterion, **_tree_settings(depth, **sizes))
 
 
