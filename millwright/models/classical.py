@@ -1,4 +1,9 @@
-"""Logistic regression, decision tree, random forest and gradient boosting, fitted by Spark ML."""
+"""Logistic regression, decision tree, random forest and gradient boosting, fitted by Spark ML.
+
+The forest is grown as a regression forest on the 0/1 label. Variance then picks the same splits as Gini
+impurity, and a leaf's mean is its failure probability. Spark ML's classification forest would merge leaves
+that vote alike, which blurs the probabilities, and would ship the whole model with every scoring task.
+"""
 
 import json
 import math
@@ -6,15 +11,10 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Params
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,20 +58,27 @@ class ClassicalModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the failure probability as ``score``."""
         vectors = self.preparation.with_inputs(rows).withColumn("_features", array_to_vector(F.col("inputs")))
-        probability = vector_to_array(F.col("_probability"))[1]
+        probability = F.col("_prediction") if self._is_forest else vector_to_array(F.col("_probability"))[1]
+        score = F.least(F.greatest(probability, F.lit(0.0)), F.lit(1.0))
         kept = [name for name in rows.columns if name != "score"]
-        return self.fitted.transform(vectors).select(*kept, probability.alias("score"))
+        return self.fitted.transform(vectors).select(*kept, score.alias("score"))
 
     def first_trees(self, count: int) -> "ClassicalModel":
         """The forest or boosted ensemble as it was after ``count`` trees."""
-        ensemble = self.fitted._java_obj
-        models = SparkSession.active()._jvm.org.apache.spark.ml.classification
+        ensemble, ml = self.fitted._java_obj, SparkSession.active()._jvm.org.apache.spark.ml
         uid, trees, width = ensemble.uid(), ensemble.trees()[:count], ensemble.numFeatures()
-        if isinstance(self.fitted, GBTClassificationModel):
-            shorter = models.GBTClassificationModel(uid, trees, ensemble.treeWeights()[:count], width)
+        if self._is_forest:
+            shorter = RandomForestRegressionModel(ml.regression.RandomForestRegressionModel(uid, trees, width))
+            # A forest averages over this setting, not over the trees it holds.
+            shorter.set(shorter.numTrees, count)
         else:
-            shorter = models.RandomForestClassificationModel(uid, trees, width, ensemble.numClasses())
-        return replace(self, fitted=_with_working_columns(type(self.fitted)(shorter)))
+            weights = ensemble.treeWeights()[:count]
+            shorter = GBTClassificationModel(ml.classification.GBTClassificationModel(uid, trees, weights, width))
+        return replace(self, fitted=_with_working_columns(shorter))
+
+    @property
+    def _is_forest(self) -> bool:
+        return isinstance(self.fitted, RandomForestRegressionModel)
 
 
 def fit_classifier(candidate: Candidate, training: TrainingSet) -> ClassicalModel:
@@ -101,7 +108,7 @@ def _random_forest(
 ) -> Estimator:
     inputs = max(1, math.floor(_INPUTS_PER_SPLIT[inputs_per_split](training.preparation.width)))
     # Cached node ids keep the growing forest from being sent to the executors at every level.
-    return RandomForestClassifier(
+    return RandomForestRegressor(
         numTrees=trees, featureSubsetStrategy=str(inputs), cacheNodeIds=True, **_tree_settings(depth, **sizes)
     )
 
@@ -117,13 +124,16 @@ def _tree_settings(depth: int | None, smallest_leaf: int = 1, smallest_split: in
     return {
         "maxDepth": _DEEPEST_TREE if depth is None else depth,
         "minInstancesPerNode": max(smallest_leaf, math.ceil(smallest_split / 2)),
+        # Sums of weights leave floating-point noise, which must not pass for a reason to split a pure node.
+        "minInfoGain": 1e-12,
         "seed": SEED,
     }
 
 
 def _with_working_columns(stage: Params) -> Params:
     for name, column in _WORKING_COLUMNS.items():
-        stage.set(stage.getParam(name), column)
+        if stage.hasParam(name):
+            stage.set(stage.getParam(name), column)
     return stage
 
 

@@ -5,9 +5,10 @@ medians and the population deviation, and learns the statistics of all cross-val
 """
 
 import math
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -101,46 +102,49 @@ def fit_preparations(rows: DataFrame, features: Sequence[str], subsets: Sequence
     """
     check_no_leakage(features)
     require_columns(rows, features, "Training input")
-    numbers = [name for name in features if name != TYPE]
     membership = sum(F.when(subset, 1 << index).otherwise(0) for index, subset in enumerate(subsets))
     members = rows.withColumn("membership", membership).where(F.col("membership") > 0)
-
-    def counts_per_subset(values: DataFrame) -> DataFrame:
-        return (
-            values.groupBy("membership", "feature", "value")
-            .count()
-            .withColumn("subset", F.explode(F.lit(list(range(len(subsets))))))
-            .where(F.getbit("membership", "subset") == 1)
-        )
-
-    def learn_numbers() -> list[tuple[int, FeatureStatistics]]:
-        values = members.select("membership", *(finite(name).alias(name) for name in numbers))
-        counts = materialize(counts_per_subset(values.unpivot("membership", numbers, "feature", "value")))
-        summaries = describe_counts(counts, ["subset", "feature"], {"median": 0.5}).collect()
-        return [(summary.subset, _number_statistics(summary)) for summary in summaries]
-
-    def learn_type() -> list[tuple[int, FeatureStatistics]]:
-        values = members.select("membership", F.lit(TYPE).alias("feature"), F.col(TYPE).alias("value"))
-        counts = counts_per_subset(values).groupBy("subset", "value").agg(F.sum("count").alias("rows"))
-        summaries = counts.groupBy("subset").agg(
-            F.sum(F.when(F.isnull("value"), F.col("rows")).otherwise(0)),
-            F.min(F.when(F.isnotnull("value"), F.struct(-F.col("rows"), "value")))["value"],
-        )
-        return [
-            (subset, FeatureStatistics(TYPE, missing, fill_text=commonest))
-            for subset, missing, commonest in summaries.collect()
-        ]
-
-    steps = [step for step, needed in ((learn_numbers, numbers), (learn_type, TYPE in features)) if needed]
-    learned = {
-        (subset, entry.feature): entry for entries in run_together(rows.sparkSession, steps) for subset, entry in entries
-    }
+    numbers = [name for name in features if name != TYPE]
+    steps = [partial(_learn_numbers, members, numbers, len(subsets))] if numbers else []
+    if TYPE in features:
+        steps.append(partial(_learn_type, members, len(subsets)))
+    learned = ChainMap(*run_together(rows.sparkSession, steps))
     return [
         Preparation(tuple(learned.get((subset, name), _without_values(name, 0)) for name in features))
         for subset in range(len(subsets))
     ]
 
 
+def _learn_numbers(members: DataFrame, numbers: list[str], subsets: int) -> dict[tuple[int, str], FeatureStatistics]:
+    values = members.select("membership", *(finite(name).alias(name) for name in numbers))
+    counts = materialize(_counts_per_subset(values.unpivot("membership", numbers, "feature", "value"), subsets))
+    summaries = describe_counts(counts, ["subset", "feature"], {"median": 0.5})
+    return {(summary.subset, summary.feature): _number_statistics(summary) for summary in summaries.collect()}
+
+
+def _learn_type(members: DataFrame, subsets: int) -> dict[tuple[int, str], FeatureStatistics]:
+    summaries = (
+        _counts_per_subset(members.select("membership", TYPE), subsets)
+        .groupBy("subset", TYPE)
+        .agg(F.sum("count").alias("rows"))
+        .groupBy("subset")
+        .agg(
+            F.sum(F.when(F.isnull(TYPE), F.col("rows")).otherwise(0)).alias("missing"),
+            F.min(F.when(F.isnotnull(TYPE), F.struct(-F.col("rows"), TYPE)))[TYPE].alias("commonest"),
+        )
+    )
+    return {
+        (summary.subset, TYPE): FeatureStatistics(TYPE, summary.missing, fill_text=summary.commonest)
+        for summary in summaries.collect()
+    }
+
+
+def _counts_per_subset(values: DataFrame, subsets: int) -> DataFrame:
+    counts = values.groupBy(*values.columns).count()
+    replicated = counts.withColumn("subset", F.explode(F.lit(list(range(subsets)))))
+    return replicated.where(F.getbit("membership", "subset") == 1)
+
+
 def _number_statistics(summary: Row) -> FeatureStatistics:
     """Derive the mean and deviation after filling from those of the present values, without a second pass."""
     present, missing = summary.value_count, summary.missing_count

@@ -7,13 +7,10 @@ _CELL = stripped("@")
 _MISSING = f"coalesce(upper({_CELL}) IN ('', 'NA', 'N/A', 'NAN', 'NULL', 'NONE'), true)"
 _IS_DECIMAL = rf"regexp_full_match({_CELL}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
 _EXACT = f"TRY_CAST({_CELL} AS DECIMAL(38, 18))"
-_TYPED_CELLS = ", ".join(
-    [
-        each(f"CASE WHEN {_IS_DECIMAL} AND {_EXACT} = floor({_EXACT}) THEN TRY_CAST({_EXACT} AS BIGINT) END AS @", ["udi"]),
-        each(f"CASE WHEN NOT {_MISSING} THEN upper({_CELL}) END AS @", TEXT_COLUMNS),
-        each(f"CASE WHEN {_IS_DECIMAL} THEN {finite(f'TRY_CAST({_CELL} AS DOUBLE)')} END AS @", [*MEASUREMENTS, *LABELS]),
-    ]
-)
+_AS_ID = f"CASE WHEN {_IS_DECIMAL} AND {_EXACT} = floor({_EXACT}) THEN TRY_CAST({_EXACT} AS BIGINT) END AS @"
+_AS_TEXT = f"CASE WHEN NOT {_MISSING} THEN upper({_CELL}) END AS @"
+_AS_NUMBER = f"CASE WHEN {_IS_DECIMAL} THEN {finite(f'TRY_CAST({_CELL} AS DOUBLE)')} END AS @"
+_TYPED_CELLS = f"{each(_AS_ID, ['udi'])}, {each(_AS_TEXT, TEXT_COLUMNS)}, {each(_AS_NUMBER, MEASUREMENTS + LABELS)}"
 _REASONS = ", ".join(
     [
         each("CASE WHEN @ IS NULL THEN 'missing:@' END", READING_COLUMNS),

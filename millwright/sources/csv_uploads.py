@@ -93,6 +93,9 @@ def _with_header(files: DataFrame) -> DataFrame:
     def is_extra(name: Column, position: Column) -> Column:
         return ~is_index(name) & (~F.array_contains(expected, name) | (position_of(name) < position))
 
+    def position_if_extra(name: Column, position: Column) -> Column:
+        return F.when(is_extra(name, position), position)
+
     return (
         files.withColumn("header_line", first_record)
         .withColumn("header", names.otherwise(F.array()))
@@ -102,7 +105,7 @@ def _with_header(files: DataFrame) -> DataFrame:
                 "missing_columns": F.array_except(expected, header),
                 "extra_columns": F.filter(header, is_extra),
                 "positions": F.transform(expected, position_of),
-                "extra_positions": F.array_compact(F.transform(header, lambda name, at: F.when(is_extra(name, at), at))),
+                "extra_positions": F.array_compact(F.transform(header, position_if_extra)),
             }
         )
         .drop("header_line")

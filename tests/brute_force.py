@@ -23,7 +23,9 @@ def average_precision(labels, scores) -> float:
 def best_threshold(labels, scores, thresholds=PROBABILITY_THRESHOLDS) -> float:
     """The first threshold with the highest F1."""
     failed, scores = np.asarray(labels) == 1, np.asarray(scores)
-    return max(thresholds, key=lambda limit: 2 * (failed & (scores >= limit)).sum() / (failed.sum() + (scores >= limit).sum()))
+    alerts = scores >= np.asarray(thresholds)[:, None]
+    f1 = 2 * (alerts & failed).sum(axis=1) / (alerts.sum(axis=1) + failed.sum())
+    return thresholds[np.argmax(f1)]
 
 
 class LogisticOptimum:

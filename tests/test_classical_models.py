@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from millwright.cli import main
@@ -82,6 +83,13 @@ def test_the_first_trees_of_a_boosted_model_are_the_shorter_model(examples, trai
     assert longer.first_trees(2).score(examples).collect() == shorter.score(examples).collect()
 
 
+def test_the_first_trees_of_a_forest_are_averaged_on_their_own(train_rows):
+    forest = fit_classifier(Candidate("random_forest", {"trees": 7, "depth": 4}), train_rows)
+    trees = forest.fitted.trees[:3]
+    for row in forest.first_trees(3).score(train_rows.rows).take(25):
+        assert row.score == pytest.approx(np.mean([tree.predict(Vectors.dense(row.inputs)) for tree in trees]))
+
+
 def test_both_classes_weigh_the_same(train_rows):
     totals = [total for _, total in train_rows.rows.groupBy("label").sum("weight").collect()]
     assert totals == pytest.approx([train_rows.size / 2] * 2)
@@ -124,7 +132,8 @@ def test_requests_are_scored_by_column_name_and_none_is_dropped(spark, published
     rows = [reading(1, request_id=1), reading(2, request_id=2, **worn_out), {"request_id": 3, "product_type": "?"}]
     requests = table(spark, "scoring_requests", rows)
     requests.select(*reversed(requests.columns), F.lit("x").alias("prediction")).write.parquet(f"{tmp_path}/in")
-    assert main(["score", "--input", f"{tmp_path}/in", "--classifier", published[0], "--output", f"{tmp_path}/out"]) == 0
+    paths = ["--input", f"{tmp_path}/in", "--classifier", published[0], "--output", f"{tmp_path}/out"]
+    assert main(["score", *paths]) == 0
     scored = by_key(VersionedFolder(spark, f"{tmp_path}/out").read("scores"), "request_id")
     assert [scored[request].status for request in (1, 2, 3)] == ["Normal", "Failure Risk", "Normal"]
     with pytest.raises(ValueError, match="torque_nm"):

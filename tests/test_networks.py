@@ -54,7 +54,8 @@ def test_gradients_equal_finite_differences(architecture):
         losses = architecture.losses(architecture.activations(values, inputs)[-1], inputs, labels)
         return (losses * weights).mean() + 0.05 * sum((layer**2).sum() for layer, _ in architecture.layers(values))
 
-    slopes = [(objective(parameters + step) - objective(parameters - step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6]
+    steps = np.eye(len(parameters)) * 1e-6
+    slopes = [(objective(parameters + step) - objective(parameters - step)) / 2e-6 for step in steps]
     assert architecture.gradient(parameters, inputs, labels, weights, 0.1) == pytest.approx(slopes, rel=1e-4, abs=1e-6)
 
 
@@ -84,7 +85,7 @@ def test_sharded_training_sees_every_row_and_returns_the_kept_epoch(examples, mo
 def test_failed_rows_and_test_rows_do_not_shape_the_autoencoder(examples):
     unseen = (F.col("label") == 1) | is_test()
     altered = examples.withColumns({name: F.when(unseen, 1e6).otherwise(F.col(name)) for name in MEASUREMENTS})
-    (first, _), (second, _) = (neural.fit_autoencoder(rows, briefly(neural.AUTOENCODER, 2)) for rows in (examples, altered))
+    first, second = (neural.fit_autoencoder(rows, briefly(neural.AUTOENCODER, 2))[0] for rows in (examples, altered))
     assert np.array_equal(first.parameters, second.parameters)
 
 

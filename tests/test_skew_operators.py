@@ -46,7 +46,8 @@ def test_running_totals_equal_a_plain_window(skewed, all_partitions):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_join(spark, skewed, no_broadcast, how):
     lookup = spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    assert_same_rows(lookup_join(skewed, lookup, "key", ["id"], how).collect(), skewed.join(lookup, "key", how).collect())
+    salted = lookup_join(skewed, lookup, "key", ["id"], how)
+    assert_same_rows(salted.collect(), skewed.join(lookup, "key", how).collect())
 
 
 def test_a_salted_join_spreads_its_hot_key(spark, skewed, no_broadcast, all_partitions):

@@ -74,7 +74,8 @@ def test_estimated_ranking_metrics_keep_their_bounds(spark):
 
 
 def test_scores_too_crowded_for_the_histogram_are_ranked_exactly(spark):
-    rows = [(name, int(at >= 90), base + at * 1e-6) for name, base in (("crowded", 1000), ("fine", 0)) for at in range(100)]
+    lowest = {"crowded": 1000, "fine": 0}
+    rows = [(name, int(at >= 90), lowest[name] + at * 1e-6) for name in lowest for at in range(100)]
     estimates = approx_ranking_metrics(small_frame(spark, rows, SCORED), ["model"])
     assert_same_rows(estimates.collect(), [("crowded", 10, 90, 1.0, 1.0), ("fine", 10, 90, 1.0, 1.0)])
 

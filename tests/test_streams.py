@@ -63,7 +63,8 @@ def test_cleaning_resumes_without_losing_or_doubling_rows(spark, feed):
     feed.run("clean")
     processed, quarantine = read_batches(spark, feed.output, "processed", "quarantine")
     assert_same_rows(processed.select("udi", "torque_nm").collect(), [(1, 0.0), (1, 40.0)])
-    assert_same_rows(quarantine.select("line_no", "raw_cells.torque_nm", "reasons").collect(), [(9, "NA", ["missing:torque_nm"])])
+    set_aside = quarantine.select("line_no", "raw_cells.torque_nm", "reasons")
+    assert_same_rows(set_aside.collect(), [(9, "NA", ["missing:torque_nm"])])
 
 
 def test_late_lines_update_their_day(feed):
