@@ -54,10 +54,10 @@ def prepare_examples(history: DataFrame, unlabelled_as_healthy: bool = False) ->
     return materialize(with_splits(rows).repartition(partitions, "udi").sortWithinPartitions("udi"))
 
 
-def training_partitions(spark: SparkSession, rows: int) -> int:
-    """How many partitions suit repeated passes over this many rows."""
-    useful_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_PARTITION_ROWS))
-    return max(1, useful_cores, math.ceil(rows / _MAX_PARTITION_ROWS))
+def training_partitions(spark: SparkSession, rows: int, sharing: int = 1) -> int:
+    """How many partitions suit repeated passes over this many rows, if ``sharing`` such sets run at once."""
+    cores = math.ceil(spark.sparkContext.defaultParallelism / sharing)
+    return max(1, min(cores, math.ceil(rows / _MIN_PARTITION_ROWS)), math.ceil(rows / _MAX_PARTITION_ROWS))
 
 
 def is_test() -> Column:

@@ -14,6 +14,7 @@ BROADCAST_ROW_LIMIT = 200_000
 
 # A key with this share of the rows is salted. At most 1 / share keys qualify; milder skew is left to AQE.
 _HOT_KEY_SHARE = 0.005
+_TILE_ROWS = 1000
 
 
 def broadcast_if_small(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -53,6 +54,34 @@ def lookup_join(
     return salted.join(lookup.withColumn("_salt", lookup_salt), [key, "_salt"], how).drop("_salt")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str, tile_rows: int = _TILE_ROWS
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, which should be materialised.
+
+    Each side of such a key is hashed by its id into groups of about ``tile_rows`` rows, and every meeting of
+    two groups becomes a join key of its own. So no key gives one task more than a tile of the output.
+    """
+    sides = ("_left", "_right")
+    uses = union_all([rows.select(*keys, F.lit(1).alias(side)) for rows, side in zip((left, right), sides)])
+    groups = uses.groupBy(*keys).agg(*(F.ceil(F.count(side) / tile_rows).alias(side) for side in sides))
+    large_keys = broadcast_if_small(materialize(groups.where(F.greatest(*sides) > 1)))
+
+    def in_tiles(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(large_keys, list(keys), "left")
+            .fillna(1, subset=sides)
+            .where(F.col(other) > 0)
+            .withColumn(own, F.pmod(F.xxhash64(row_id), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            # Few rows go in and many come out, so AQE must not merge these partitions by their size.
+            .repartition(shuffle_width(rows.sparkSession), *keys, *sides)
+        )
+
+    right_tiles = in_tiles(right, right_id, *reversed(sides)).hint("merge")
+    return in_tiles(left, left_id, *sides).join(right_tiles, [*keys, *sides]).drop(*sides)
+
+
 def as_of_join(
     rows: DataFrame, events: DataFrame, key: str, row_time: str, event_order: Sequence[str], name: str
 ) -> DataFrame:

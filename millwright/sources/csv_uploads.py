@@ -22,6 +22,8 @@ _CLOSED_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _BLANK_LINES = r"(?U:[^\S\n]*+\n)*+"
 
+_LARGE_FILE_RECORDS = 5000
+
 
 def audit_headers(files: DataFrame) -> DataFrame:
     """Per file: how many export-index columns it has, and which columns are missing or extra."""
@@ -57,9 +59,11 @@ def read_records(split: DataFrame) -> DataFrame:
 
     Empty cells, and cells that a short record lacks, are null.
     """
-    records = split.where(F.isnull("problem")).select(
-        "file_name", "positions", "extra_positions", F.posexplode("records").alias("index", "record")
-    )
+    usable, is_large = split.where(F.isnull("problem")), F.size("records") > _LARGE_FILE_RECORDS
+    columns = ["file_name", "positions", "extra_positions", F.posexplode("records").alias("index", "record")]
+    # The records of a large file are dealt out before the costly work on their cells; the others stay put.
+    of_large_files = usable.where(is_large).select(*columns).repartition("file_name", "index")
+    records = usable.where(~is_large).select(*columns).union(of_large_files)
 
     def cell_at(position: Column) -> Column:
         cell = F.get("cells", position)

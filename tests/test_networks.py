@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millwright.columns import ALL_FEATURES, MEASUREMENTS
 from millwright.jobs import training
-from millwright.models import network_training, neural
+from millwright.models import neural
 from millwright.models.artifacts import InvalidArtifact, load_artifact
 from millwright.models.examples import is_test
 from millwright.models.importance import permutation_importance, shuffled_copies
@@ -69,7 +69,7 @@ def test_training_stops_when_patience_runs_out_and_keeps_the_first_best():
 
 def test_sharded_training_sees_every_row_and_returns_the_kept_epoch(examples, monkeypatch):
     # Enough shards for their results to be added up in two levels.
-    monkeypatch.setattr(network_training, "training_partitions", lambda spark, rows: 18)
+    monkeypatch.setattr(neural, "training_partitions", lambda spark, rows: 18)
     model, course = neural.fit_network(examples, briefly(neural.BASELINE_NETWORK, 4))
     rows = model.score(examples.where(~is_test())).toPandas()
     fitting, watched = rows[~rows.monitor], rows[rows.monitor]

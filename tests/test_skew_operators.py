@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from millwright.operators.joins import as_of_join, lookup_join
+from millwright.operators.joins import as_of_join, lookup_join, tiled_join
 from millwright.operators.quantiles import describe_counts, value_counts
 from millwright.operators.running import running_aggregates, with_range_bucket
 from millwright.session import small_frame
@@ -56,6 +56,14 @@ def test_a_salted_join_spreads_its_hot_key(spark, skewed, no_broadcast, all_part
     assert largest_task_share(lookup_join(skewed, lookup, "key", ["id"])) < 0.3
 
 
+def test_a_tiled_join_equals_a_plain_join_and_spreads_its_output(skewed):
+    left = skewed.where("id < 900")
+    right = skewed.selectExpr("id AS other", "IF(id < 200, key, -1) AS key")
+    tiled = tiled_join(left, right, ["key"], "id", "other", tile_rows=25)
+    assert sorted(tiled.collect()) == sorted(left.join(right, "key").collect())
+    assert largest_task_share(tiled) < 0.3
+
+
 def test_as_of_join_takes_the_last_event_at_or_before_each_row(spark):
     generator = np.random.default_rng(3)
     rows, events = (
