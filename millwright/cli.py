@@ -4,7 +4,6 @@ The exit status is 0 on success, 1 if data failed validation, and 2 if a job cou
 """
 
 import argparse
-import inspect
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -19,8 +18,7 @@ from millwright.jobs import analytics, feature_study, ingest, quality, store, tr
 from millwright.models.artifacts import load_artifact
 from millwright.models.examples import prepare_examples
 from millwright.models.scoring import score_with_both, with_failure_risk
-from millwright.plans import assistant, deployed, exploration, intake, modelling, streams
-from millwright.plans import store as store_plans
+from millwright.plans.catalog import ready_made_queries
 from millwright.session import create_session
 from millwright.sources.csv_tables import PROCESSED_CSV, read_processed_csv, read_raw_csv
 from millwright.sources.folders import read_text_folder
@@ -182,18 +180,6 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _show(_publish(result, args.output, args.name) if args.output else result)
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The queries of the ``plans`` package by name."""
-    return {
-        name: function
-        for module in (intake, store_plans, exploration, modelling, deployed, assistant, streams)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and inspect.signature(function).return_annotation is DataFrame
-    }
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millwright", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")

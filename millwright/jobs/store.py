@@ -1,5 +1,7 @@
 """Build, open and update the relational store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from millwright.operators.layout import spread, union_all
 from millwright.operators.store import STORE_TABLES, Store, key_audit
 from millwright.operators.upsert import merge_readings
 from millwright.operators.validation import ERROR, Check, findings, validate
-from millwright.sources.storage import write_table
+from millwright.sources.storage import require_path, write_table
 from millwright.sources.tables import conform, read_table
 from millwright.sources.versions import VersionedFolder, resolve, table_path, write_tables
 
@@ -19,7 +21,9 @@ from millwright.sources.versions import VersionedFolder, resolve, table_path, wr
 def open_store(spark: SparkSession, path: str) -> Store:
     """Open a published store, or any folder that holds the three tables. A missing table is an error."""
     folder = resolve(spark, path)
-    return Store(**{table: read_table(spark, folder, table) for table in STORE_TABLES})
+    for table in STORE_TABLES:
+        require_path(spark, table_path(folder, table), f"Table {table}")
+    return Store(partial(read_table, spark, folder))
 
 
 def batch_errors(readings: DataFrame, batch: str = "batch_id") -> DataFrame:
@@ -46,7 +50,7 @@ def build_store(readings: DataFrame, path: str, batch: str = "batch_id") -> tupl
         refused = write_table(batch_errors(readings, batch), table_path(folder, "refused_batches"))
         sound = lookup_join(readings, refused.select(batch), batch, spread_by=["udi"], how="left_anti")
         tables = {table: conform(sound, table) for table in STORE_TABLES}
-        store = Store(**write_tables(spark, tables, folder))
+        store = Store(write_tables(spark, tables, folder).get)
         violated = key_audit(store).where(F.col("violations") > 0).collect()
         if violated:
             raise RuntimeError(f"The written store violates its keys: {violated}")

@@ -27,6 +27,10 @@ class TrainingSet:
     size: int
     preparation: Preparation
 
+    def __post_init__(self) -> None:
+        if not self.size:
+            raise ValueError(f"Too few rows have a {TARGET} of 0 or 1 to train on")
+
 
 @dataclass(frozen=True)
 class CrossValidation:
@@ -47,10 +51,7 @@ def prepare_examples(history: DataFrame, unlabelled_as_healthy: bool = False) ->
     Rows are laid out by ``udi``, so that sampling during a fit does not depend on the order of the input.
     """
     rows = feature_table(history, ALL_FEATURES, unlabelled_as_healthy).withColumnRenamed(TARGET, "label")
-    size = rows.count()
-    if not size:
-        raise ValueError(f"There is nothing to learn from: no row has a {TARGET} of 0 or 1")
-    partitions = training_partitions(history.sparkSession, size)
+    partitions = training_partitions(history.sparkSession, rows.count())
     return materialize(with_splits(rows).repartition(partitions, "udi").sortWithinPartitions("udi"))
 
 

@@ -1,6 +1,7 @@
 """The relational store: products, observations and failures, their joins, and audits of their integrity."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -22,19 +23,34 @@ _RANGE_CHECKED = {"products": ("product_type",), "observations": ("udi", *MEASUR
 _AUDIT_COLUMNS = ("table_name", "constraint_kind", "column_name", "violations")
 
 
-@dataclass(frozen=True)
 class Store:
-    """Three tables that grow alike, so that none of them is assumed to be small."""
+    """Three tables that grow alike, so that none of them is assumed to be small.
 
-    products: DataFrame
-    observations: DataFrame
-    failures: DataFrame
-    _labelled: DataFrame | None = None
+    ``load`` returns a table by its name, and is only asked for the tables that are used.
+    """
+
+    def __init__(self, load: Callable[[str], DataFrame]):
+        self._load = load
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """One row per ``product_id`` with its type."""
+        return self._load("products")
+
+    @cached_property
+    def observations(self) -> DataFrame:
+        """One row per ``udi`` with its product and measurements."""
+        return self._load("observations")
+
+    @cached_property
+    def failures(self) -> DataFrame:
+        """One row per ``udi`` with its labels, for healthy observations too."""
+        return self._load("failures")
 
     @cached_property
     def labelled(self) -> DataFrame:
         """The observations that have labels."""
-        return self.observations.join(self.failures, "udi") if self._labelled is None else self._labelled
+        return self.observations.join(self.failures, "udi")
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -48,7 +64,9 @@ class Store:
 
     def with_shared_join(self) -> "Store":
         """This store with ``labelled`` computed once, for jobs that use it many times."""
-        return replace(self, _labelled=materialize(self.labelled))
+        shared = copy(self)
+        shared.labelled = materialize(self.labelled)
+        return shared
 
     def join_products(self, observations: DataFrame, how: str = "inner") -> DataFrame:
         """Join observations to the products, one of which may account for a large share of them."""
@@ -73,18 +91,20 @@ def label_mismatches(failures: DataFrame) -> DataFrame:
 
 def orphan_rows(store: Store) -> DataFrame:
     """The keys of the rows that lack a partner in a related table."""
-    products, observations, failures = store.products, store.observations, store.failures
-    observed_products = observations.select("product_id").distinct()
-    orphans = {
-        "observation_without_product": (store.join_products(observations, "left_anti"), "udi"),
-        "observation_without_labels": (observations.join(failures, "udi", "left_anti"), "udi"),
-        "labels_without_observation": (failures.join(observations, "udi", "left_anti"), "udi"),
-        "product_without_observation": (products.join(observed_products, "product_id", "left_anti"), "product_id"),
-    }
+
+    def listed(rows: DataFrame, problem: Column | str, key: str) -> DataFrame:
+        return rows.select(F.lit(problem).alias("problem"), F.col(key).cast("string").alias("row_key"))
+
+    observed = store.observations.select("udi", F.lit(True).alias("observed"))
+    labelled = store.failures.select("udi", F.lit(True).alias("labelled"))
+    unpaired = observed.join(labelled, "udi", "full").where(F.isnull("observed") | F.isnull("labelled"))
+    lacking = F.when(F.col("observed"), "observation_without_labels").otherwise("labels_without_observation")
+    unobserved = store.products.join(store.observations.select("product_id").distinct(), "product_id", "left_anti")
     return union_all(
         [
-            rows.select(F.lit(problem).alias("problem"), F.col(key).cast("string").alias("row_key"))
-            for problem, (rows, key) in orphans.items()
+            listed(store.join_products(store.observations, "left_anti"), "observation_without_product", "udi"),
+            listed(unpaired, lacking, "udi"),
+            listed(unobserved, "product_without_observation", "product_id"),
         ]
     )
 

@@ -88,5 +88,6 @@ completed AS (
     SELECT * REPLACE ({", ".join(f"coalesce({name}, {rule}) AS {name}" for name, rule in _FORMULAS.items())}),
            coalesce(product_type, (SELECT max(fill_text) FROM learned)) AS kind
     FROM requests)
-SELECT request_id, {each(_STANDARDISED, NUMERIC_FEATURES)}, {each("(kind = upper('@'))::DOUBLE AS type_@", "hlm")}
+SELECT request_id, {each(_STANDARDISED, NUMERIC_FEATURES)},
+       {each("(kind IS NOT DISTINCT FROM upper('@'))::DOUBLE AS type_@", "hlm")}
 FROM completed"""

@@ -9,8 +9,9 @@ from millwright.operators import cleaning, profiling, validation
 from millwright.operators.layout import spread
 from millwright.sources import csv_uploads
 from millwright.sources.csv_tables import read_processed_csv, write_processed_csv
-from millwright.sources.storage import materialize, scratch_folder, write_table
+from millwright.sources.storage import materialize, scratch_folder
 from millwright.sources.tables import read_table
+from millwright.sources.versions import VersionedFolder
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,8 @@ def upload_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all usable uploads as text cells. The other files are reported in a table of their own."""
     split = materialize(csv_uploads.split_files(read_table(spark, data_dir, "csv_exports")))
-    write_table(csv_uploads.unusable_files(split), scratch_folder(spark, "unusable-files"))
+    report = VersionedFolder(spark, scratch_folder(spark, "parsing"))
+    report.publish({"unusable_files": csv_uploads.unusable_files(split)})
     return csv_uploads.read_records(split).drop("extra_cells")
 
 

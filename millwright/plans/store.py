@@ -1,5 +1,7 @@
 """Queries that build, audit and report on the relational store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.columns import READING_COLUMNS
@@ -24,7 +26,7 @@ def refused_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings after the valid raw lines have been merged in."""
     raw = read_table(spark, data_dir, "raw_readings")
-    tables = upsert_readings(open_store(spark, data_dir), raw, scratch_folder(spark, "merged"))
+    tables = upsert_readings(_store(spark, data_dir), raw, scratch_folder(spark, "merged"))
     return tables["readings"].select(*READING_COLUMNS, "origin")
 
 
@@ -35,7 +37,7 @@ def run_analytics_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation with its product type and labels, also registered as a view."""
-    return open_store(spark, data_dir).create_details_view()
+    return _store(spark, data_dir).create_details_view()
 
 
 def label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,69 +47,73 @@ def label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every key, null and range constraint of the store."""
-    return store.constraint_audit(open_store(spark, data_dir))
+    return store.constraint_audit(_store(spark, data_dir))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that lack a partner and so drop out of the joined reports."""
-    return store.orphan_rows(open_store(spark, data_dir))
+    return store.orphan_rows(_store(spark, data_dir))
 
 
 def overall_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the store and its failure rate."""
-    return reports.overall_failure_rate(open_store(spark, data_dir))
+    return reports.overall_failure_rate(_store(spark, data_dir))
 
 
 def failure_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rates per product type."""
-    return reports.failure_rate_by_type(open_store(spark, data_dir))
+    return reports.failure_rate_by_type(_store(spark, data_dir))
 
 
 def failure_mode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each failure mode is flagged."""
-    return reports.failure_mode_counts(open_store(spark, data_dir))
+    return reports.failure_mode_counts(_store(spark, data_dir))
 
 
 def measurements_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average operating conditions per product type."""
-    return reports.measurements_by_type(open_store(spark, data_dir))
+    return reports.measurements_by_type(_store(spark, data_dir))
 
 
 def measurements_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average operating conditions of failed and healthy observations."""
-    return reports.measurements_by_outcome(open_store(spark, data_dir))
+    return reports.measurements_by_outcome(_store(spark, data_dir))
 
 
 def top_worn_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty failed observations with the most tool wear."""
-    return reports.top_worn_failures(open_store(spark, data_dir))
+    return reports.top_worn_failures(_store(spark, data_dir))
 
 
 def failure_rate_by_wear_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the failure rate changes with tool wear."""
-    return reports.failure_rate_by_wear_band(open_store(spark, data_dir))
+    return reports.failure_rate_by_wear_band(_store(spark, data_dir))
 
 
 def failure_rate_by_operating_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rates per torque and speed regime."""
-    return reports.failure_rate_by_operating_band(open_store(spark, data_dir))
+    return reports.failure_rate_by_operating_band(_store(spark, data_dir))
 
 
 def multi_mode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations with more than one failure mode flagged."""
-    return reports.multi_mode_failures(open_store(spark, data_dir))
+    return reports.multi_mode_failures(_store(spark, data_dir))
 
 
 def failure_rate_by_sequence_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rates along the source order, in blocks of a thousand ids."""
-    return reports.failure_rate_by_sequence_block(open_store(spark, data_dir))
+    return reports.failure_rate_by_sequence_block(_store(spark, data_dir))
 
 
 def cumulative_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running failure rate of each product type, at every observation."""
-    return reports.cumulative_failure_rate(open_store(spark, data_dir))
+    return reports.cumulative_failure_rate(_store(spark, data_dir))
 
 
 def type_failure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product types ranked by failure rate, with their share of all failures."""
-    return reports.type_failure_ranking(open_store(spark, data_dir))
+    return reports.type_failure_ranking(_store(spark, data_dir))
+
+
+def _store(spark: SparkSession, data_dir: str) -> store.Store:
+    return store.Store(partial(read_table, spark, data_dir))

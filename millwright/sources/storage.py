@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,12 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if there is no such folder."""
-    filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+def iter_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of a folder's entries, or a file's own name; none if nothing lies at ``path``."""
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location):
+        for entry in filesystem.listStatus(location):
+            yield entry.getPath().getName()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -5,8 +5,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millwright.columns import LABELS, NUMERIC_FEATURES, READING_COLUMNS
-from millwright.sources.storage import require_path
+from millwright.columns import DERIVED_FEATURES, LABELS, NUMERIC_FEATURES, READING_COLUMNS, require_columns
+from millwright.sources.storage import iter_names, require_path
 from millwright.sources.versions import table_path
 
 
@@ -43,17 +43,19 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
+# Columns that a stored table may leave out; they then read as null.
+_OPTIONAL = (*DERIVED_FEATURES, "prediction")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_existing_table(spark, data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(_checked_path(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
     """Read a table as a stream that also picks up the files added to its folder later."""
-    path = _existing_table(spark, data_dir, name)
     # The file source takes a plain path for a folder; as a pattern it may name a single file as well.
-    pattern = re.sub(r"[^/]+\Z", r"{\g<0>}", path)
+    pattern = re.sub(r"[^/]+\Z", r"{\g<0>}", _checked_path(spark, data_dir, name))
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
@@ -62,7 +64,11 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*(rows[field.name].cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
 
 
-def _existing_table(spark: SparkSession, data_dir: str, name: str) -> str:
+def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Reject a table that is missing or lacks a column, which a declared schema would silently fill with nulls."""
     path = table_path(data_dir, name)
     require_path(spark, path, f"Table {name}")
+    if any(not entry.startswith(("_", ".")) for entry in iter_names(spark, path)):
+        required = [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in _OPTIONAL]
+        require_columns(spark.read.parquet(path), required, f"Table {name}")
     return path

@@ -6,6 +6,7 @@ run that stops halfway changes nothing. No rename is involved, so this also hold
 versions stay until their owner removes them.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,7 +16,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.session import run_together
-from millwright.sources.storage import list_names, write_table, write_text
+from millwright.sources.storage import iter_names, write_table, write_text
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,7 @@ class VersionedFolder:
 
     def published(self) -> dict[int, str]:
         """The folder of every complete version by its number, oldest first."""
-        names = list_names(self.spark, f"{self.root}/_published")
+        names = sorted(iter_names(self.spark, f"{self.root}/_published"))
         return {int(name[1:].partition("-")[0]): f"{self.root}/{name}" for name in names}
 
     def current(self) -> str:
@@ -49,6 +52,7 @@ class VersionedFolder:
         name = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.root}/{name}"
         write_text(self.spark, f"{self.root}/_published/{name}", "")
+        log.info("Published %s/%s", self.root, name)
 
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> dict[str, DataFrame]:
         """Publish Parquet tables as one version and return them as read back."""

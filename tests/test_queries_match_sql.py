@@ -2,30 +2,48 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from millwright.cli import ready_made_queries
 from millwright.plans import assistant, assistant_sql
-from tests.support import assert_matches_sql
+from millwright.plans.catalog import ready_made_queries
+from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 # The density is binned; all other results are exact.
 TOLERANCES = {"anomaly_score_density": 0.005}
 
 
-def queries_with_sql():
-    for name, query in ready_made_queries().items():
-        module = f"{query.__module__}_sql"
-        sql = importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
-        if sql:
-            yield pytest.param(query, sql, id=name)
+def sql_of(query) -> str | None:
+    module = f"{query.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, odd_dir, no_broadcast, query, sql):
-    result = query(spark, odd_dir)
-    assert_matches_sql(result, sql, odd_dir, TOLERANCES.get(query.__name__, 1e-9))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+QUERIES = {name: query for name, query in ready_made_queries().items() if sql_of(query)}
+
+
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, request):
+    """The selected queries, running side by side and planned as if no table were small enough to broadcast."""
+
+    def run(name):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        result = QUERIES[name](session, odd_dir)
+        return result.columns, result.collect(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item.callspec.id for item in request.session.items if item.function is test_query_matches_sql]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_sql(results, odd_dir, name):
+    columns, rows, plan = results[name].result()
+    expected_columns, expected_rows = run_sql(sql_of(QUERIES[name]), odd_dir)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows, TOLERANCES.get(name, 1e-9))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "EvalPython" not in plan
 
 

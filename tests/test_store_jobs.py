@@ -8,10 +8,10 @@ from millwright.cli import COULD_NOT_RUN, main
 from millwright.jobs import store as store_job
 from millwright.jobs.analytics import STANDARD_REPORTS
 from millwright.jobs.store import build_store, open_store, upsert_readings
-from millwright.operators.store import DETAILS_VIEW, STORE_TABLES, Store
+from millwright.operators.store import DETAILS_VIEW, Store
 from millwright.plans import store, store_sql
 from millwright.sources.storage import shared_folder
-from millwright.sources.tables import conform
+from millwright.sources.tables import conform, read_table, stream_table
 from millwright.sources.versions import VersionedFolder
 from tests.support import by_key, moment, raw_line, reading, run_sql, table
 
@@ -46,6 +46,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_a_table_may_lack_optional_columns_only(spark, tmp_path, read):
+    requests = table(spark, "scoring_requests", [reading(1)])
+    for lacking in ("torque_speed", "torque_nm"):
+        requests.drop(lacking).write.parquet(f"{tmp_path}/{lacking}/scoring_requests.parquet")
+    (tmp_path / "nothing_yet" / "scoring_requests.parquet").mkdir(parents=True)
+    for usable in ("torque_speed", "nothing_yet"):
+        assert read(spark, f"{tmp_path}/{usable}", "scoring_requests").columns == requests.columns
+    with pytest.raises(ValueError, match="lacks required columns: torque_nm"):
+        read(spark, f"{tmp_path}/torque_nm", "scoring_requests")
+
+
 def test_unsound_batches_are_refused_whole(spark, tmp_path):
     rows = [
         reading(1, batch_id=1),
@@ -79,7 +91,7 @@ def test_a_store_with_a_broken_foreign_key_is_not_published(spark, tmp_path, mon
 
 
 def test_deliveries_can_be_merged_in_any_order_and_twice(spark, tmp_path):
-    stored = Store(*(table(spark, name, [reading(1), reading(2)]) for name in STORE_TABLES))
+    stored = Store(lambda name: table(spark, name, [reading(1), reading(2)]))
     newer = [raw_line(udi, delivery_id=1, exported_at=moment(5), torque_nm="55") for udi in (1, 3)]
     older = [raw_line(udi, delivery_id=2, exported_at=moment(4), torque_nm="66") for udi in (1, 3, 4)]
     for lines in (newer, older, [*older, raw_line(2, delivery_id=3, torque_nm="-1")]):
