@@ -135,13 +135,8 @@ def failure_totals_by_type(labelled: DataFrame, products: DataFrame) -> DataFram
     per_product = labelled.groupBy("product_id").agg(
         F.count("*").alias("observations"), F.sum(TARGET).alias("failures"), F.count(TARGET).alias("labelled")
     )
-    return add_up_totals(per_product.join(products, "product_id"))
-
-
-def add_up_totals(totals: DataFrame) -> DataFrame:
-    """Merge rows of failure totals that share a product type."""
     sums = (F.sum(name).alias(name) for name in ("observations", "failures", "labelled"))
-    return totals.groupBy("product_type").agg(*sums)
+    return per_product.join(products, "product_id").groupBy("product_type").agg(*sums)
 
 
 def with_failure_rate(totals: DataFrame) -> DataFrame:

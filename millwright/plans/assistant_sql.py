@@ -97,7 +97,7 @@ _MESSAGES = f"""messages AS (
     SELECT *, CASE WHEN regexp_full_match(question, '{_pattern(GREETING)}') THEN 'greeting'
                    WHEN regexp_full_match(question, '{_pattern(CLOSING)}') THEN 'closing'
                    WHEN regexp_matches(question, '{_pattern(CAPABILITY)}') THEN 'capability'
-                   WHEN regexp_matches(lower(question), '{DOMAIN_TERMS}') THEN 'domain'
+                   WHEN regexp_matches(lower(question), '{"|".join(DOMAIN_TERMS)}') THEN 'domain'
                    WHEN len(regexp_split_to_array(question, '[{SPACE}]+')) <= 3 THEN 'ambiguous'
                    ELSE 'unrelated' END AS route
     FROM (SELECT DISTINCT *, coalesce({stripped("message_text")}, '') AS question FROM chat_messages))"""

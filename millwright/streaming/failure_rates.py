@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.columns import TARGET
-from millwright.operators.reports import add_up_totals, failure_totals_by_type, with_failure_rate
+from millwright.operators.reports import failure_totals_by_type, with_failure_rate
 from millwright.sources.storage import materialize
-from millwright.sources.versions import VersionedFolder
-from millwright.streaming.runner import publish_batches
+from millwright.streaming.runner import add_to_totals, publish_batches
 
 
 def start_failure_rates(
@@ -17,11 +16,7 @@ def start_failure_rates(
     labelled = observations.select("udi", "product_id").join(failures.select("udi", TARGET), "udi")
 
     def add_batch(batch: DataFrame) -> dict[str, DataFrame]:
-        totals = failure_totals_by_type(batch, products)
-        earlier = VersionedFolder(batch.sparkSession, output)
-        if earlier.published():
-            totals = add_up_totals(totals.unionByName(earlier.read("totals")))
-        totals = materialize(totals)
+        totals = materialize(add_to_totals(failure_totals_by_type(batch, products), output, "totals", "product_type"))
         return {"totals": totals, "rates": with_failure_rate(totals)}
 
     return publish_batches(labelled, output, add_batch, every)

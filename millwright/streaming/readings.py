@@ -8,7 +8,7 @@ from millwright.columns import LINE_KEY, READING_COLUMNS, TARGET
 from millwright.functions.numbers import percent
 from millwright.functions.rules import broken_rules, is_valid_reading
 from millwright.operators.cleaning import clean_cells, with_integer_labels
-from millwright.streaming.runner import publish_batches
+from millwright.streaming.runner import add_to_totals, publish_new_rows
 
 _SECONDS_PER_DAY = 86_400
 
@@ -17,11 +17,8 @@ def start_cleaning(lines: DataFrame, output: str, every: str | None = None) -> S
     """Add each new valid reading to the table ``processed``, and each new invalid line to ``quarantine``."""
     origin = F.struct(*LINE_KEY, F.struct(*READING_COLUMNS).alias("raw_cells"))
     # Only an invalid line keeps its origin, so one pass drops repeated readings and repeated bad lines alike.
-    distinct = (
-        clean_cells(lines.withColumn("origin", origin))
-        .select(*READING_COLUMNS, F.when(~is_valid_reading(), F.col("origin")).alias("invalid_line"))
-        .dropDuplicates()
-    )
+    invalid_line = F.when(~is_valid_reading(), F.col("origin")).alias("invalid_line")
+    cleaned = clean_cells(lines.withColumn("origin", origin)).select(*READING_COLUMNS, invalid_line)
 
     def sort_out(batch: DataFrame) -> dict[str, DataFrame]:
         valid = F.isnull("invalid_line")
@@ -30,24 +27,26 @@ def start_cleaning(lines: DataFrame, output: str, every: str | None = None) -> S
             "quarantine": batch.where(~valid).select("invalid_line.*", "udi", broken_rules().alias("reasons")),
         }
 
-    return publish_batches(distinct, output, sort_out, every)
+    return publish_new_rows(cleaned, output, sort_out, every)
 
 
 def start_daily_quality(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``daily_quality`` current: lines, invalid lines and failures per UTC day of export."""
     # Counting days from the epoch keeps the session's time zone out of it.
     export_day = F.date_from_unix_date(F.floor(F.unix_seconds("exported_at") / _SECONDS_PER_DAY).cast("int"))
-    valid = F.col("valid")
-    failures = F.count_if(valid & (F.col(TARGET) == 1))
-    days = (
-        clean_cells(lines.dropDuplicates(list(LINE_KEY)))
-        .withColumn("valid", is_valid_reading())
-        .groupBy(export_day.alias("export_day"))
-        .agg(
+    # Whether a line reports a failure is known only if the line is valid.
+    judged = clean_cells(lines).select(
+        *LINE_KEY, export_day.alias("export_day"), F.when(is_valid_reading(), F.col(TARGET) == 1).alias("failed")
+    )
+
+    def add_batch(batch: DataFrame) -> dict[str, DataFrame]:
+        counts = batch.groupBy("export_day").agg(
             F.count("*").alias("line_count"),
-            F.count_if(~valid).alias("invalid_lines"),
-            failures.alias("failures"),
-            percent(failures, F.count_if(valid)).alias("failure_rate_pct"),
+            F.count_if(F.isnull("failed")).alias("invalid_lines"),
+            F.count_if("failed").alias("failures"),
         )
-    )
-    return publish_batches(days, output, lambda all_days: {"daily_quality": all_days}, every, mode="complete")
+        totals = add_to_totals(counts, output, "daily_quality", "export_day")
+        rate = percent(F.col("failures"), F.col("line_count") - F.col("invalid_lines"))
+        return {"daily_quality": totals.withColumn("failure_rate_pct", rate)}
+
+    return publish_new_rows(judged, output, add_batch, every)

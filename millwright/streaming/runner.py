@@ -1,17 +1,21 @@
-"""Starting streams, and a sink that commits each micro-batch exactly once.
+"""What all streams share: dropping repeats, and a sink that commits each micro-batch exactly once.
 
-The streams here drop a repeat however late it comes, so they set no watermark and their state only grows.
-It is therefore kept in RocksDB, on disk, unless the session names another state store.
+A repeat is dropped however late it comes, so the streams set no watermark and their state only grows. It is
+therefore kept on disk, in RocksDB, unless the session names another state store.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millwright.sources.storage import materialize
 from millwright.sources.versions import VersionedFolder, table_path
 
+TablesOfBatch = Callable[[DataFrame], Mapping[str, DataFrame]]
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,35 +24,14 @@ _STATE_SETTINGS = {
 }
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Start or resume the stream that feeds ``output``.
-
-    It takes a batch at the interval ``every``, such as ``"1 minute"``; without one it works off what has
-    arrived and then stops.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        # A stream copies the session's settings when it starts.
-        return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def publish_batches(
-    stream: DataFrame,
-    output: str,
-    tables_of: Callable[[DataFrame], Mapping[str, DataFrame]],
-    every: str | None,
-    mode: str = "append",
+    stream: DataFrame, output: str, tables_of: TablesOfBatch, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Publish the tables made from each micro-batch as the version with that batch's number.
+    """Start or resume a stream that publishes each micro-batch's tables as the version with its number.
 
-    After a stop, Spark repeats the last batch. If it was published it is not published again; if it was
-    not, no reader has seen any of it.
+    A batch is taken at the interval ``every``, such as ``"1 minute"``; without one, the stream works off what
+    has arrived and stops. After a stop, Spark repeats the last batch. If that was published it is not published
+    again; if it was not, no reader has seen any of it.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -58,7 +41,31 @@ def publish_batches(
         if number not in versions.published():
             versions.publish(tables_of(batch), number)
 
-    return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(commit), output, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(commit).trigger(**trigger)
+    # A stream copies the session's settings when it starts.
+    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
+
+
+def publish_new_rows(stream: DataFrame, output: str, tables_of: TablesOfBatch, every: str | None) -> StreamingQuery:
+    """As ``publish_batches``, but each distinct row appears once, in the batch with which it first arrives.
+
+    ``dropDuplicates`` would send every copy of a row to the one task that holds its state. An aggregate merges
+    the copies before the shuffle; a row is new for as long as it has met only one batch's start time.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
+    return publish_batches(seen.where("_new").drop("_new"), output, tables_of, every, mode="update")
+
+
+def add_to_totals(increments: DataFrame, output: str, table: str, key: str) -> DataFrame:
+    """Add a batch's counts per ``key`` to those that the previous batch published in ``table``."""
+    earlier = VersionedFolder(increments.sparkSession, output)
+    if not earlier.published():
+        return increments
+    both = increments.unionByName(earlier.read(table).select(*increments.columns))
+    return both.groupBy(key).agg(*(F.sum(name).alias(name) for name in increments.columns if name != key))
 
 
 def read_batches(spark: SparkSession, output: str, *tables: str) -> list[DataFrame]:
@@ -67,3 +74,16 @@ def read_batches(spark: SparkSession, output: str, *tables: str) -> list[DataFra
     if not folders:
         raise FileNotFoundError(f"No batch has been published at {output}")
     return [spark.read.parquet(*(table_path(folder, table) for folder in folders)) for table in tables]
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session leaves open."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)

@@ -1,25 +1,24 @@
 """Scoring requests with a saved classifier as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.models.artifacts import load_artifact
 from millwright.models.scoring import with_failure_risk
-from millwright.sources.versions import table_path
-from millwright.streaming.runner import start
-
-_SCORES = {"request_id": "long", "failure_probability": "double", "failure_prediction": "int", "status": "string"}
+from millwright.streaming.runner import publish_new_rows
 
 
 def start_scoring(requests: DataFrame, model_path: str, output: str, every: str | None = None) -> StreamingQuery:
-    """Score each ``request_id`` once. The model is loaded, and the columns checked, before the stream starts."""
-    spark = requests.sparkSession
-    scored = with_failure_risk(requests.dropDuplicates(["request_id"]), load_artifact(spark, model_path))
-    writer = scored.select(*_SCORES).writeStream.format("parquet").option("path", table_path(output, "scores"))
-    return start(spark, writer, output, every)
+    """Add each request, but not its unchanged retries, to the table ``scores``.
+
+    The model is loaded, and the stream checked for its features, before the stream starts.
+    """
+    classifier = load_artifact(requests.sparkSession, model_path)
+    preparation = classifier.model.preparation
+    inputs = preparation.complete(requests).select("request_id", *preparation.features)
 
+    def score(batch: DataFrame) -> dict[str, DataFrame]:
+        scored = with_failure_risk(batch, classifier)
+        return {"scores": scored.select("request_id", "failure_probability", "failure_prediction", "status")}
 
-def read_scores(spark: SparkSession, output: str) -> DataFrame:
-    """The requests scored so far."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in _SCORES.items())
-    return spark.read.schema(schema).parquet(table_path(output, "scores"))
+    return publish_new_rows(inputs, output, score, every)

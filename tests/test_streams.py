@@ -14,7 +14,7 @@ from millwright.sources.tables import read_table, stream_table
 from millwright.sources.versions import VersionedFolder
 from millwright.streaming.assistant import read_growing_index, start_indexing
 from millwright.streaming.runner import read_batches
-from millwright.streaming.scoring import read_scores, start_scoring
+from millwright.streaming.scoring import start_scoring
 from tests.brute_force import LogisticOptimum
 from tests.support import assert_matches_sql, assert_same_rows, moment, raw_line, reading, table
 
@@ -98,7 +98,7 @@ def test_requests_are_scored_once_at_the_models_optimum(spark, feed, odd_dir, tm
         feed.run("score", "--using", model)
 
     distinct = requests.distinct().toPandas()
-    scored = read_scores(spark, feed.output).toPandas().merge(distinct, validate="1:1")
+    scored = read_batches(spark, feed.output, "scores")[0].toPandas().merge(distinct, validate="1:1")
     history = exploration.engineered_features(spark, odd_dir).withColumnRenamed(TARGET, "label").toPandas()
     assert len(scored) == len(distinct)
     assert scored.failure_probability.to_numpy() == pytest.approx(LogisticOptimum(history).predict(scored), abs=1e-6)
