@@ -59,6 +59,7 @@ class ClassicalModel:
         """Add the failure probability as ``score``."""
         vectors = self.preparation.with_inputs(rows).withColumn("_features", array_to_vector(F.col("inputs")))
         probability = F.col("_prediction") if self._is_forest else vector_to_array(F.col("_probability"))[1]
+        # Floating-point noise can take a leaf's value a hair beyond 0 or 1.
         score = F.least(F.greatest(probability, F.lit(0.0)), F.lit(1.0))
         kept = [name for name in rows.columns if name != "score"]
         return self.fitted.transform(vectors).select(*kept, score.alias("score"))
@@ -107,7 +108,7 @@ def _random_forest(
     training: TrainingSet, trees: int = 100, depth: int | None = 10, inputs_per_split: str = "sqrt", **sizes: int
 ) -> Estimator:
     inputs = max(1, math.floor(_INPUTS_PER_SPLIT[inputs_per_split](training.preparation.width)))
-    # Cached node ids keep the growing forest from being sent to the executors at every level.
+    # With cached node ids, a row need not descend each tree from its root again at every level.
     return RandomForestRegressor(
         numTrees=trees, featureSubsetStrategy=str(inputs), cacheNodeIds=True, **_tree_settings(depth, **sizes)
     )

@@ -17,15 +17,9 @@ _HOT_KEY_SHARE = 0.005
 _TILE_ROWS = 1000
 
 
-def broadcast_if_small(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Broadcast a materialised table of short rows if a count shows that it is small; else shuffle it."""
-    return F.broadcast(lookup) if lookup.count() <= row_limit else lookup.hint("merge")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark sizes the table within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROW_LIMIT else lookup.hint("merge")
 
 
 def lookup_join(
@@ -36,14 +30,14 @@ def lookup_join(
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, where one key may dominate, to a stored ``lookup`` with few rows per key.
+    """Join ``rows``, where one key may dominate, to a ``lookup`` of any size with few rows per key.
 
     A small lookup is broadcast. Otherwise one pass over the key column finds the hot keys, their rows are
     salted by the ``spread_by`` columns, and only their lookup rows are replicated. Null keys match nothing
     and are spread as well. ``how`` is an inner or a left join type. If ``rows`` is costly to compute,
     ``like`` names a cheaper frame with the same hot keys.
     """
-    if fits_broadcast(lookup):
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     (frequent,) = (rows if like is None else like).freqItems([key], _HOT_KEY_SHARE).first()
     hot = F.col(key).isin([value for value in frequent if value is not None])
@@ -57,7 +51,7 @@ def lookup_join(
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str, tile_rows: int = _TILE_ROWS
 ) -> DataFrame:
-    """An inner join in which a key may have many rows on both sides, which should be materialised.
+    """An inner join in which a key may have many rows on both sides. Each side is read twice.
 
     Each side of such a key is hashed by its id into groups of about ``tile_rows`` rows, and every meeting of
     two groups becomes a join key of its own. So no key gives one task more than a tile of the output.
@@ -105,3 +99,9 @@ def as_of_join(
     bucketed = with_range_bucket(materialize(timeline), F.col("_time"))
     latest = running_aggregates(bucketed, [key], ["_time", "_is_row"], {name: F.col(name)}, combine=F.max)
     return latest.where("_is_row").select(*rows.columns, name)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark sizes the table within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -88,4 +88,5 @@ def bad_cell_summary(lines: DataFrame) -> DataFrame:
 
 
 def _cells(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return raw.unpivot([], list(columns), "column_name", "cell")
+    texts = raw.select(*(F.col(name).cast("string") for name in columns))
+    return texts.unpivot([], list(columns), "column_name", "cell")

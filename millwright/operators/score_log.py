@@ -12,10 +12,10 @@ from millwright.operators.joins import lookup_join
 def labelled_scores(scores: DataFrame, failures: DataFrame) -> DataFrame:
     """The distinct finite scores of observations whose target is 0 or 1, with that target as ``label``.
 
-    Repeats are dropped after the join, so that one shuffle by ``udi`` serves both steps.
+    Repeats are dropped first, so that the join meets a ``udi`` at most once per model.
     """
     labels = failures.where(F.col(TARGET).isin(0, 1)).select("udi", F.col(TARGET).alias("label"))
-    return scores.where(is_finite("score")).join(labels, "udi").distinct()
+    return scores.where(is_finite("score")).distinct().join(labels, "udi")
 
 
 def with_model_details(scores: DataFrame, registry: DataFrame, how: str = "inner") -> DataFrame:

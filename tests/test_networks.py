@@ -82,6 +82,19 @@ def test_sharded_training_sees_every_row_and_returns_the_kept_epoch(examples, mo
     assert course.kept.validation_score == pytest.approx(recalls.mean())
 
 
+def test_losing_the_cached_shards_does_not_change_the_network(spark, examples, monkeypatch):
+    recipe, record = briefly(neural.BASELINE_NETWORK, 3), Training.record
+    _, undisturbed = neural.fit_network(examples, recipe)
+
+    def lose_cache_and_record(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        record(*arguments)
+
+    monkeypatch.setattr(Training, "record", lose_cache_and_record)
+    assert neural.fit_network(examples, recipe)[1].history == undisturbed.history
+
+
 def test_failed_rows_and_test_rows_do_not_shape_the_autoencoder(examples):
     unseen = (F.col("label") == 1) | is_test()
     altered = examples.withColumns({name: F.when(unseen, 1e6).otherwise(F.col(name)) for name in MEASUREMENTS})
