@@ -46,7 +46,7 @@ def split_files(files: DataFrame) -> DataFrame:
     with_lines = _with_header(spread(files, "file_name")).withColumn("lines", F.filter(lines, has_content))
     problem = (
         F.when(~F.try_element_at("lines", F.lit(-1)).rlike(_CLOSED_RECORD), "unclosed_quote")
-        .when(F.exists("lines", lambda line: F.size(_quoted_cells(line)) > F.size("header")), "overlong_record")
+        .when(F.exists("lines", lambda line: _cell_count(line) > F.size("header")), "overlong_record")
         .when(F.size("lines") < 2, "empty")
         .when(F.size("missing_columns") > 0, "missing_columns")
     )
@@ -116,10 +116,11 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def _quoted_cells(record: Column) -> Column:
-    """A record's cells as written."""
-    cells = matches(F.concat(record, F.lit(",")), rf"({_CELL}),", 1)
-    return F.when(record.contains('"'), cells).otherwise(F.split(record, ","))
+def _cell_count(record: Column) -> Column:
+    """One more than the commas outside quotes; far cheaper than splitting the record."""
+    without_quoted = F.regexp_replace(record, rf'"(?<![^,]"){_INSIDE_QUOTES}"?', "")
+    outside = F.when(record.contains('"'), without_quoted).otherwise(record)
+    return F.octet_length(outside) - F.octet_length(F.replace(outside, F.lit(","))) + 1
 
 
 def _cells(record: Column) -> Column:
@@ -129,4 +130,5 @@ def _cells(record: Column) -> Column:
         content = F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"', "$1")
         return F.when(cell.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-    return F.when(record.contains('"'), F.transform(_quoted_cells(record), unquote)).otherwise(F.split(record, ","))
+    as_written = matches(F.concat(record, F.lit(",")), rf"({_CELL}),", 1)
+    return F.when(record.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(record, ","))
