@@ -140,6 +140,15 @@ def test_requests_are_scored_by_column_name_and_none_is_dropped(spark, published
         with_failure_risk(requests.drop("torque_nm"), load_artifact(spark, published[0]))
 
 
+def test_a_reloaded_forest_rates_overstrained_requests_higher(spark, odd_dir):
+    requests = read_table(spark, odd_dir, "scoring_requests").distinct().toPandas()
+    scored = modelling.score_failure_risk(spark, odd_dir).toPandas().merge(requests, validate="1:1")
+    risk, overstrained = scored.failure_probability, scored.tool_wear_min * scored.torque_nm > 11_000
+    assert len(scored) == len(requests) and risk.between(0, 1).all()
+    assert ((risk >= scored.threshold) == (scored.status == "Failure Risk")).all()
+    assert risk[overstrained].mean() > 2 * risk[~overstrained].mean()
+
+
 @pytest.mark.parametrize("key", REQUIRED_KEYS)
 def test_an_incomplete_artifact_is_rejected(spark, published, tmp_path, key):
     metadata = json.loads(Path(VersionedFolder(spark, published[0]).current(), METADATA_FILE).read_text())

@@ -15,6 +15,7 @@ from millwright.models.importance import permutation_importance, shuffled_copies
 from millwright.models.network import Architecture
 from millwright.models.network_training import Epoch, Training
 from millwright.models.scoring import score_with_both
+from millwright.plans import modelling
 from tests.brute_force import average_precision, best_threshold, roc_auc
 from tests.support import by_key, reading, table
 
@@ -102,6 +103,21 @@ def test_failed_rows_and_test_rows_do_not_shape_the_autoencoder(examples):
     assert np.array_equal(first.parameters, second.parameters)
 
 
+@pytest.mark.parametrize(
+    ("query", "merit", "max_epochs", "patience"),
+    [
+        (modelling.neural_learning_curve, "validation_score", 300, 15),
+        (modelling.autoencoder_learning_curve, "-validation_loss", 80, 12),
+    ],
+)
+def test_learning_curves_end_by_their_stopping_rule(spark, odd_dir, query, merit, max_epochs, patience):
+    curve = query(spark, odd_dir).withColumn("merit", F.expr(merit)).toPandas().set_index("epoch")
+    best = curve.merit.idxmax()
+    assert list(curve.index) == list(range(1, min(best + patience, max_epochs) + 1))
+    assert list(curve.index[curve.kept]) == [best]
+    assert 0 <= curve.train_loss.iloc[-1] < curve.train_loss.iloc[0]
+
+
 def test_the_classifier_job_keeps_the_best_topology_and_its_out_of_fold_threshold(spark, examples, classifier):
     path, reports = classifier
     rows = reports["predictions"].toPandas().set_index("udi", verify_integrity=True)
