@@ -78,6 +78,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, which later reads can prune and size."""
+    return write_table(rows, scratch_folder(rows.sparkSession, purpose))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
