@@ -28,22 +28,25 @@ _SLICE_BYTES = 2**19
 _BITS_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(float)
 
 
-def simhash_groups(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, seed: int = 42, list_rows: int = 2048
-) -> DataFrame:
+def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, seed: int = 42) -> DataFrame:
     """Give each document its ``fingerprint`` and, as ``component_id``, the smallest ``doc_id`` linked to it.
 
     Fingerprints link at ``max_distance`` or fewer differing bits, links are transitive, and none is missed.
-    Documents with equal fingerprints enter the search once. ``list_rows`` is the mean length that posting lists
-    may reach; it affects only the cost.
 
     A null, empty or blank text has fingerprint 0 and links like any other. Texts of any length are read whole.
     Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty
     table gives no rows.
     """
+    return group_fingerprints(stage_table(fingerprints(documents, shingle_words, seed), "fingerprints"), max_distance)
+
+
+def group_fingerprints(prints: DataFrame, max_distance: int = 4, list_rows: int = 2048) -> DataFrame:
+    """Add ``component_id`` to a stored table of fingerprints. Equal fingerprints enter the search once.
+
+    ``list_rows`` is the mean length that posting lists may reach; it affects only the cost.
+    """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"max_distance must lie between 0 and {_BYTES - 1}")
-    prints = stage_table(fingerprints(documents, shingle_words, seed), "fingerprints")
     distinct = stage_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     postings = _postings(distinct, max_distance, list_rows)
     link = partial(_link_tile, max_distance=max_distance)
