@@ -72,7 +72,8 @@ def _repeated_windows(texts: DataFrame, window_words: int) -> DataFrame:
     def hash_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_window_parcels(batch, window_words, buckets) for batch in text_slices(batches))
 
-    parcels = texts.mapInArrow(hash_windows, _PARCELS).repartitionById(buckets, "bucket")
+    # A window's route depends on the documents beside it, so a retried task must meet them in the same order.
+    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(hash_windows, _PARCELS).repartitionById(buckets, "bucket")
     windows = parcels.select("bucket", "settled", F.inline(F.arrays_zip("hash", "doc_id", "start")))
     first = F.min("doc_id").over(Window.partitionBy("hash", "bucket", "settled"))
     return windows.withColumn("first", first).where("settled OR doc_id > first").select("doc_id", "start")

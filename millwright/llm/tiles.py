@@ -46,8 +46,8 @@ def compare_in_tiles(
     """Run ``compare`` on tiles in which any two rows of the same integer ``group`` meet exactly once.
 
     A crowded group is hashed by ``row_id`` into blocks of about ``block_rows``, and each meeting of two blocks
-    is a shuffle key of its own. So a task holds two blocks at a time, however large the group is. ``rows`` is
-    read more than once.
+    is a shuffle key of its own. So a task holds two blocks at a time, however large the group is. A block is
+    ordered by ``row_id``, so a retried task gives the same output. ``rows`` is read more than once.
     """
     sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     crowded = stage_table(sizes.where("blocks > 1"), "crowded-groups")
@@ -60,7 +60,7 @@ def compare_in_tiles(
         .withColumns({"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")})
         .drop("blocks", "met")
         .repartition(shuffle_width(rows.sparkSession), *keys)
-        .sortWithinPartitions(*keys, "block")
+        .sortWithinPartitions(*keys, "block", row_id)
     )
 
     def compare_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
