@@ -6,6 +6,7 @@ locates their occurrences and merges them into removal spans. The documents are
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import SLICE_BYTES, Words, expand_runs, lists_by_row, offsets_of, text_slices
-from millwright.llm.bloom import split_by_edits
 from millwright.llm.corpus import document_texts, one_row_per_id, readable_text
+from millwright.llm.edits import apply_edits
 from millwright.llm.fm_index import FmIndex
 from millwright.operators.layout import union_all
 from millwright.sources.storage import stage_table
@@ -83,19 +84,13 @@ def remove_spans(documents: DataFrame, contamination: DataFrame) -> DataFrame:
 
     Clean and null texts stay as they are. Ids and other columns are treated as by ``drop_repeated_lines``.
     """
+    edits = stage_table(contamination.where(F.size("spans") > 0).select("doc_id", "spans"), "benchmark-spans")
+    return apply_edits(one_row_per_id(documents.drop("spans")), edits, "spans", _without_spans)
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = []
-        for text, own in zip(texts.to_pylist(), spans.to_pylist()):
-            cuts = [0, *(span[side] for span in own or () for side in ("start", "stop")), len(text)]
-            kept.append("".join(text[start:stop] for start, stop in zip(cuts[::2], cuts[1::2])) if own else None)
-        return pa.array(kept, pa.string())
 
-    edits = stage_table(contamination.where(F.size("spans") > 0).select("doc_id", "spans"), "benchmark-spans")
-    edited, untouched = split_by_edits(one_row_per_id(documents.drop("spans")), edits)
-    edited = edited.withColumn("text", F.coalesce(cut(readable_text(), "spans"), "text"))
-    return union_all([untouched, edited]).withColumn("spans", F.coalesce("spans", F.array()))
+def _without_spans(text: str, spans: list[dict]) -> str:
+    cuts = [0, *(span[side] for span in spans for side in ("start", "stop")), len(text)]
+    return "".join(text[start:stop] for start, stop in batched(cuts, 2))
 
 
 def _bounded_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import WHITE_SPACE, expand_runs, text_slices
-from millwright.llm.bloom import MAX_FILTER_BYTES, seen_filter, split_by_edits
+from millwright.llm.bloom import MAX_FILTER_BYTES, seen_filter
 from millwright.llm.corpus import document_texts, one_row_per_id, readable_text
+from millwright.llm.edits import apply_edits
 from millwright.operators.joins import lookup_join
 from millwright.sources.storage import stage_table
 
@@ -58,12 +59,7 @@ def drop_repeated_lines(
         .agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("dropped_lines"))
     )
     counted = documents.withColumn("n_lines", F.size(F.split(readable_text(), "\n")).cast("long"))
-    edited, untouched = split_by_edits(counted, stage_table(edits, "dropped-lines"))
-    none = F.array().cast("array<int>")
-    edited = edited.withColumn("dropped_lines", F.coalesce("dropped_lines", none))
-    kept = F.arrow_udf(_without_lines, "string")(readable_text(), "dropped_lines")
-    edited = edited.withColumn("text", F.when(F.size("dropped_lines") > 0, kept).otherwise(F.col("text")))
-    return untouched.withColumn("dropped_lines", none).unionByName(edited)
+    return apply_edits(counted, stage_table(edits, "dropped-lines"), "dropped_lines", _without_lines)
 
 
 def _suspected_repeats(texts: DataFrame, min_length: int, max_filter_bytes: int) -> DataFrame:
@@ -101,9 +97,6 @@ def _keyed_lines(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": documents, "hash": hashes, "key": keys, "line": numbers[long]})
 
 
-def _without_lines(texts: pa.Array, dropped_lines: pa.Array) -> pa.Array:
-    kept = (
-        "\n".join(line for number, line in enumerate(text.as_py().split("\n")) if number not in dropped)
-        for text, dropped in zip(texts, map(set, dropped_lines.to_pylist()))
-    )
-    return pa.array(kept, pa.string())
+def _without_lines(text: str, numbers: list[int]) -> str:
+    dropped = set(numbers)
+    return "\n".join(line for number, line in enumerate(text.split("\n")) if number not in dropped)

@@ -126,10 +126,14 @@ def without_boilerplate(documents: DataFrame) -> DataFrame:
     return drop_repeated_lines(documents, keep_in="largest_id")
 
 
+def standard_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces of ids from the standard tokenizer, which never looks across white space."""
+    return token_pieces(documents, tokenizer_path(TOKENIZER_FILE), by_word=True)
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Tokenize and pack documents, keeping a CRC-32 of each piece's ids instead of the ids."""
-    pieces = token_pieces(documents, tokenizer_path(TOKENIZER_FILE), by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(standard_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ Every window of a fixed number of words gets a Rabin-Karp hash. Spark groups all
 first document of each, and the later occurrences merge into maximal removal intervals.
 """
 
+import re
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +14,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.llm.arrays import Words, expand_runs, offsets_of, slice_bounds, text_slices
-from millwright.llm.bloom import split_by_edits
+from millwright.llm.arrays import WHITE_SPACE, Words, expand_runs, offsets_of, text_slices
 from millwright.llm.corpus import document_texts, one_row_per_id, readable_text
-from millwright.operators.layout import union_all
+from millwright.llm.edits import apply_edits
 from millwright.session import shuffle_width
 from millwright.sources.storage import stage_table
 
@@ -23,6 +24,7 @@ from millwright.sources.storage import stage_table
 _NAME_BASE = 0x9E3779B97F4A7C15
 _BUCKET_BASE = 0xD1342543DE82EF95
 
+_SPACED_WORD = re.compile(r"\S+\s*", re.ASCII)
 _PARCELS = "bucket int, settled boolean, hash array<long>, doc_id array<long>, start array<int>"
 
 
@@ -46,12 +48,10 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 13) -> Da
     starts = _repeated_windows(document_texts(documents), window_words).groupBy("doc_id")
     starts = starts.agg(F.sort_array(F.collect_list("start")).alias("starts"))
     edits = starts.select("doc_id", _maximal_intervals(F.col("starts"), window_words).alias("removed"))
-    edited, untouched = split_by_edits(documents, stage_table(edits, "removed-passages"))
-    marked = union_all([untouched, edited]).withColumn("removed", F.coalesce("removed", F.array()))
-    cut = F.arrow_udf(_without_intervals, "text string, n_words long")(readable_text(), "removed")
+    counted = documents.withColumn("n_words", F.regexp_count(readable_text(), F.lit(r"\S+")).cast("long"))
+    cut = apply_edits(counted, stage_table(edits, "removed-passages"), "removed", _without_intervals)
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
-    text = F.when(F.size("removed") > 0, cut["text"]).otherwise(F.col("text"))
-    return marked.withColumns({"text": text, "n_words": cut["n_words"], "n_removed": n_removed})
+    return cut.withColumn("n_removed", n_removed)
 
 
 def rolling_hashes(values: np.ndarray, width: int, base: int) -> np.ndarray:
@@ -125,17 +125,8 @@ def _maximal_intervals(starts: Column, window_words: int) -> Column:
     )
 
 
-def _without_intervals(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    """Each text without its removed words and the white space after them, and its number of words before."""
-    kept, counts = [], []
-    for rows in slice_bounds(texts):
-        words = Words.of(texts[rows])
-        offsets = words.offsets
-        for row, intervals in enumerate(removed[rows].to_pylist()):
-            begin, end = words.text_offsets[row : row + 2]
-            places = np.append(words.starts[offsets[row] : offsets[row + 1]], end)
-            cuts = [begin, *(places[interval[side]] for interval in intervals for side in ("start", "stop")), end]
-            parts = (words.data[start:stop] for start, stop in zip(cuts[::2], cuts[1::2]))
-            kept.append(b"".join(parts) if intervals else None)
-        counts.extend(np.diff(offsets))
-    return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(counts, pa.int64())], ["text", "n_words"])
+def _without_intervals(text: str, intervals: list[dict]) -> str:
+    """The text without its removed words and the white space after them."""
+    indent, words = text[: len(text) - len(text.lstrip(WHITE_SPACE))], _SPACED_WORD.findall(text)
+    cuts = [0, *(interval[side] for interval in intervals for side in ("start", "stop")), len(words)]
+    return indent + "".join("".join(words[start:stop]) for start, stop in batched(cuts, 2))
