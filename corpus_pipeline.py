@@ -5,23 +5,32 @@ without a ``doc_id`` go, rows that share one count once (the greatest text stays
 are dropped, texts of any length are read whole, and an empty table gives an empty table.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.corpus import DOCUMENT_COLUMNS, one_row_per_id, read_corpus_table
 from millwright.llm.decontamination import find_contamination
 from millwright.llm.language_id import keep_identified
-from millwright.llm.queries import packing_manifest, standard_language_model, without_boilerplate
+from millwright.llm.packing import assemble_sequences, pack_pieces
+from millwright.llm.queries import packing_manifest, standard_language_model, standard_pieces, without_boilerplate
 from millwright.llm.simhash import simhash_groups
 from millwright.operators.joins import broadcast_if_small
 from millwright.operators.layout import spread
+from millwright.session import create_session
 from millwright.sources.storage import stage_table
+from millwright.sources.versions import VersionedFolder
+
+# A document's language must be at least as likely as all others together.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is undetermined, which null and empty texts are. Labels stay unchanged."""
+    """Drop the documents whose language is uncertain or, as for null and empty texts, undetermined."""
     docs = _documents(docs)
-    return keep_identified(docs, standard_language_model(docs)).select(*DOCUMENT_COLUMNS)
+    return keep_identified(docs, standard_language_model(docs), MIN_LANGUAGE_SCORE).select(*DOCUMENT_COLUMNS)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +67,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Publish the kept ``documents`` and the packed ``sequences`` with their token ids, ready for training."""
+    docs = _apply(STAGES[:-1], spark, sf_dir)
+    sequences = assemble_sequences(pack_pieces(standard_pieces(docs)))
+    return VersionedFolder(spark, output).publish({"documents": docs, "sequences": sequences})
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stage_table(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -71,3 +91,12 @@ def _documents(docs: DataFrame) -> DataFrame:
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = stage_table(rejected.select("doc_id"), "rejected-ids")
     return docs.join(broadcast_if_small(ids), "doc_id", "left_anti")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=publish.__doc__)
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True)
+    arguments = parser.parse_args()
+    for table, rows in publish(create_session(), arguments.input, arguments.output).items():
+        print(f"Published {rows.count()} {table}")
