@@ -7,6 +7,7 @@ that vote alike, which blurs the probabilities, and would ship the whole model w
 
 import json
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -22,7 +23,7 @@ from millwright.models.examples import TrainingSet
 from millwright.models.preparation import Preparation
 from millwright.operators.splitting import SEED
 
-# A depth of None means unlimited, which in Spark ML is this many levels.
+# Spark ML grows no deeper tree.
 _DEEPEST_TREE = 30
 _INPUTS_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
 # Declaring the classes saves Spark ML a pass, and keeps two probabilities even if one class is absent.
@@ -37,16 +38,34 @@ _WORKING_COLUMNS = {
 
 @dataclass(frozen=True)
 class Candidate:
-    """A kind of classifier with the settings that differ from its defaults."""
+    """A kind of classifier with the settings that differ from its defaults, exactly as they are fitted."""
 
     model: str
     settings: dict[str, Any] = field(default_factory=dict)
     balanced: bool = True
 
+    @classmethod
+    def nearest_to(cls, model: str, wanted: Mapping[str, Any], balanced: bool = True) -> "Candidate":
+        """Express the two settings that Spark ML lacks by those it has.
+
+        A ``depth`` of None, for unlimited, becomes the greatest one. A ``smallest_split`` becomes leaves of at least
+        half its size, which keeps any smaller node from being split.
+        """
+        settings = dict(wanted)
+        if settings.get("depth", 0) is None:
+            settings["depth"] = _DEEPEST_TREE
+        if split := settings.pop("smallest_split", None):
+            settings["smallest_leaf"] = max(settings.get("smallest_leaf", 1), math.ceil(split / 2))
+        return cls(model, settings, balanced)
+
     def describe(self) -> str:
         """The settings as JSON."""
         return json.dumps(self.settings)
 
+    def estimator(self, training: TrainingSet) -> Estimator:
+        """The Spark ML estimator with these settings."""
+        return _with_working_columns(_ESTIMATORS[self.model](training, **self.settings)).setWeightCol("weight")
+
 
 @dataclass(frozen=True)
 class ClassicalModel:
@@ -84,13 +103,12 @@ class ClassicalModel:
 
 def fit_classifier(candidate: Candidate, training: TrainingSet) -> ClassicalModel:
     """Fit one candidate on one training set."""
-    estimator = _with_working_columns(_ESTIMATORS[candidate.model](training, **candidate.settings))
     rows = training.rows.select(
         array_to_vector(F.col("inputs")).alias("_features"),
         F.col("label").alias("label", metadata=_BINARY_LABEL),
         F.col("weight") if candidate.balanced else F.lit(1.0).alias("weight"),
     )
-    return ClassicalModel(training.preparation, estimator.setWeightCol("weight").fit(rows))
+    return ClassicalModel(training.preparation, candidate.estimator(training).fit(rows))
 
 
 def _logistic_regression(training: TrainingSet, inverse_strength: float = 1.0) -> Estimator:
@@ -99,13 +117,13 @@ def _logistic_regression(training: TrainingSet, inverse_strength: float = 1.0) -
     return LogisticRegression(regParam=penalty, standardization=False, maxIter=2000, tol=1e-10)
 
 
-def _decision_tree(_: TrainingSet, depth: int | None = 5, criterion: str = "gini", **sizes: int) -> Estimator:
+def _decision_tree(_: TrainingSet, depth: int = 5, criterion: str = "gini", **sizes: int) -> Estimator:
     # A deeper single tree isolates the few failures in tiny leaves, and gives unseen ones a probability of 0.
     return DecisionTreeClassifier(impurity=criterion, **_tree_settings(depth, **sizes))
 
 
 def _random_forest(
-    training: TrainingSet, trees: int = 100, depth: int | None = 10, inputs_per_split: str = "sqrt", **sizes: int
+    training: TrainingSet, trees: int = 100, depth: int = 10, inputs_per_split: str = "sqrt", **sizes: int
 ) -> Estimator:
     inputs = max(1, math.floor(_INPUTS_PER_SPLIT[inputs_per_split](training.preparation.width)))
     # With cached node ids, a row need not descend each tree from its root again at every level.
@@ -120,11 +138,10 @@ def _gradient_boosting(
     return GBTClassifier(maxIter=trees, stepSize=rate, subsamplingRate=row_share, **_tree_settings(depth, **sizes))
 
 
-def _tree_settings(depth: int | None, smallest_leaf: int = 1, smallest_split: int = 2) -> dict[str, int]:
-    """Spark ML limits leaves only. Leaves of half ``smallest_split`` keep any smaller node from being split."""
+def _tree_settings(depth: int, smallest_leaf: int = 1) -> dict[str, int]:
     return {
-        "maxDepth": _DEEPEST_TREE if depth is None else depth,
-        "minInstancesPerNode": max(smallest_leaf, math.ceil(smallest_split / 2)),
+        "maxDepth": depth,
+        "minInstancesPerNode": smallest_leaf,
         # Sums of weights leave floating-point noise, which must not pass for a reason to split a pure node.
         "minInfoGain": 1e-12,
         "seed": SEED,

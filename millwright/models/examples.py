@@ -2,21 +2,22 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import ALL_FEATURES, TARGET
 from millwright.models.preparation import Preparation, fit_preparations
 from millwright.operators.features import feature_table
-from millwright.operators.splitting import FOLDS, balanced_weight, with_splits
+from millwright.operators.running import with_random_rank
+from millwright.operators.splitting import FOLDS, SEED, balanced_weight, with_splits
 from millwright.session import run_together
 from millwright.sources.storage import materialize
 
-# Fitting takes many short passes: tiny partitions would be all overhead, huge ones would not fit a task.
-_MIN_PARTITION_ROWS = 12_000
-_MAX_PARTITION_ROWS = 1_000_000
+# Rows per shard. Shards seed a forest's bootstrap and are what a network averages, so a model depends on this
+# number, and never on the cluster. Raise it for histories of billions of rows, to keep the tasks few.
+SHARD_ROWS = 12_500
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,16 @@ class TrainingSet:
         if not self.size:
             raise ValueError(f"Too few rows have a {TARGET} of 0 or 1 to train on")
 
+    def sample(self, max_rows: int) -> "TrainingSet":
+        """The inputs of at most about ``max_rows`` rows, stored for many fits.
+
+        The same share of each class is drawn by a seeded hash, rounded up. Preparation, weights and ``size`` remain
+        those of all rows, so that a penalty means the same as in a fit on all of them.
+        """
+        ranked = with_random_rank(self.rows.select("udi", "label", "weight", "inputs"), ["label"], "udi", F.lit(-SEED))
+        drawn = ranked.where(F.col("rank") - 1 < F.col("rank_overall") * (max_rows / self.size))
+        return replace(self, rows=_stored_in_shards(drawn, shard_count(min(self.size, max_rows))))
+
 
 @dataclass(frozen=True)
 class CrossValidation:
@@ -45,20 +56,25 @@ class CrossValidation:
         return self.examples.where(F.col("fold") == fold)
 
 
-def prepare_examples(history: DataFrame, unlabelled_as_healthy: bool = False) -> DataFrame:
-    """The feature table with ``label``, ``split``, ``fold`` and ``monitor``, stored for repeated passes.
+def prepare_examples(
+    history: DataFrame,
+    unlabelled_as_healthy: bool = False,
+    features: Sequence[str] = ALL_FEATURES,
+    shard_rows: int = SHARD_ROWS,
+) -> DataFrame:
+    """The feature table with ``label``, ``split``, ``fold`` and ``monitor``, stored for repeated passes."""
+    rows = feature_table(history, features, unlabelled_as_healthy).withColumnRenamed(TARGET, "label")
+    return _stored_in_shards(with_splits(rows), shard_count(rows.count(), shard_rows))
+
 
-    Rows are laid out by ``udi``, so that sampling during a fit does not depend on the order of the input.
-    """
-    rows = feature_table(history, ALL_FEATURES, unlabelled_as_healthy).withColumnRenamed(TARGET, "label")
-    partitions = training_partitions(history.sparkSession, rows.count())
-    return materialize(with_splits(rows).repartition(partitions, "udi").sortWithinPartitions("udi"))
+def shard_count(rows: int, shard_rows: int = SHARD_ROWS) -> int:
+    """The number of shards for this many rows."""
+    return max(1, math.ceil(rows / shard_rows))
 
 
-def training_partitions(spark: SparkSession, rows: int, sharing: int = 1) -> int:
-    """How many partitions suit repeated passes over this many rows, if ``sharing`` such sets run at once."""
-    cores = math.ceil(spark.sparkContext.defaultParallelism / sharing)
-    return max(1, min(cores, math.ceil(rows / _MIN_PARTITION_ROWS)), math.ceil(rows / _MAX_PARTITION_ROWS))
+def shards_of(examples: DataFrame) -> int:
+    """The number of shards in which ``prepare_examples`` stored these examples."""
+    return examples.rdd.getNumPartitions()
 
 
 def is_test() -> Column:
@@ -88,3 +104,8 @@ def training_sets(examples: DataFrame, features: Sequence[str], subsets: Sequenc
         )
         for subset, preparation, negatives, positives in zip(subsets, preparations, sizes[::2], sizes[1::2])
     ]
+
+
+def _stored_in_shards(rows: DataFrame, shards: int) -> DataFrame:
+    """Lay rows out by ``udi``, so that sampling during a fit does not depend on the order of the input."""
+    return materialize(rows.repartition(shards, "udi").sortWithinPartitions("udi"))

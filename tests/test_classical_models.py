@@ -1,7 +1,9 @@
 """The Spark ML classifiers: exact optima, held-out accuracy, tuning, saving and scoring."""
 
 import json
+import math
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -25,10 +27,14 @@ from tests.brute_force import PROBABILITY_THRESHOLDS, LogisticOptimum, average_p
 from tests.support import by_key, data_dir, reading, table
 
 SMALL_SEARCH = [
+    Candidate("logistic_regression", {"inverse_strength": 1e-6}),
+    Candidate("logistic_regression", {"inverse_strength": 1}),
     Candidate("decision_tree", {"depth": 1}),
-    Candidate("decision_tree", {"depth": 6, "smallest_split": 20, "criterion": "entropy"}),
+    Candidate.nearest_to("decision_tree", {"depth": 6, "smallest_split": 20, "criterion": "entropy"}),
     Candidate("random_forest", {"trees": 2, "depth": 6}),
     Candidate("random_forest", {"trees": 12, "depth": 6}),
+    Candidate("gradient_boosting", {"trees": 1}),
+    Candidate("gradient_boosting", {"trees": 6}),
 ]
 
 
@@ -102,13 +108,46 @@ def test_the_search_draws_distinct_repeatable_settings_from_its_space():
     assert candidates == tuning.draw_candidates() != tuning.draw_candidates(seed=1)
     for candidate in candidates:
         space = tuning.SEARCH_SPACE[candidate.model]
-        assert all(candidate.settings[name] in values for name, values in space.items())
+        grid = (dict(zip(space, values)) for values in product(*space.values()))
+        assert candidate in (Candidate.nearest_to(candidate.model, wanted, candidate.balanced) for wanted in grid)
+    for model in ("random_forest", "gradient_boosting"):
+        assert len({str(one.settings | {"trees": 0}) for one in candidates if one.model == model}) > 8
+
+
+def test_settings_that_spark_lacks_become_the_nearest_that_it_has():
+    wanted = {"depth": None, "smallest_split": 5, "smallest_leaf": 2}
+    assert Candidate.nearest_to("decision_tree", wanted).settings == {"depth": 30, "smallest_leaf": 3}
+
+
+def test_reported_settings_are_those_of_the_estimator(train_rows):
+    fitted_as = {
+        "inverse_strength": lambda value: ("regParam", 1 / (value * train_rows.size)),
+        "inputs_per_split": lambda value: ("featureSubsetStrategy", {"sqrt": "2", "log2": "3"}[value]),
+    }
+    parameters = {"depth": "maxDepth", "smallest_leaf": "minInstancesPerNode", "criterion": "impurity"}
+    parameters |= {"rate": "stepSize", "row_share": "subsamplingRate"}
+    for candidate in tuning.draw_candidates():
+        estimator = candidate.estimator(train_rows)
+        parameters["trees"] = "numTrees" if candidate.model == "random_forest" else "maxIter"
+        for name, value in json.loads(candidate.describe()).items():
+            parameter, expected = fitted_as[name](value) if name in fitted_as else (parameters[name], value)
+            assert estimator.getOrDefault(parameter) == expected
+
+
+def test_a_bounded_sample_keeps_the_class_shares_and_a_high_bound_keeps_all(train_rows):
+    sizes = dict(train_rows.rows.groupBy("label").count().collect())
+    sampled = dict(train_rows.sample(500).rows.groupBy("label").count().collect())
+    assert sampled == {label: math.ceil(size * 500 / train_rows.size) for label, size in sizes.items()}
+    assert train_rows.sample(10**9).rows.count() == train_rows.size
 
 
 def test_training_reports_the_search_and_saves_the_best_model(spark, examples, published):
     path, reports = published
     search = by_key(reports["search"], "model", "candidate_no")
-    assert {key for key, row in search.items() if row.best} == {("decision_tree", 2), ("random_forest", 2)}
+    best = {model: number for (model, number), row in search.items() if row.best}
+    best_penalty = max((1, 2), key=lambda number: search["logistic_regression", number].mean_score)
+    assert best == dict.fromkeys(tuning.SEARCH_SPACE, 2) | {"logistic_regression": best_penalty}
+    assert sum(row.best for row in search.values()) == 4
     assert all(row.mean_score == pytest.approx(sum(row.fold_scores) / 5) for row in search.values())
     (baseline,) = reports["baselines"].collect()
     assert baseline.examples == examples.where(~is_test()).count() and baseline.roc_auc > 0.8

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millwright.columns import ALL_FEATURES, MEASUREMENTS
 from millwright.jobs import training
-from millwright.models import neural
+from millwright.models import network_training, neural
 from millwright.models.artifacts import InvalidArtifact, load_artifact
 from millwright.models.examples import is_test
 from millwright.models.importance import permutation_importance, shuffled_copies
@@ -70,7 +70,7 @@ def test_training_stops_when_patience_runs_out_and_keeps_the_first_best():
 
 def test_sharded_training_sees_every_row_and_returns_the_kept_epoch(examples, monkeypatch):
     # Enough shards for their results to be added up in two levels.
-    monkeypatch.setattr(neural, "training_partitions", lambda spark, rows: 18)
+    monkeypatch.setattr(neural, "shards_of", lambda examples: 18)
     model, course = neural.fit_network(examples, briefly(neural.BASELINE_NETWORK, 4))
     rows = model.score(examples.where(~is_test())).toPandas()
     fitting, watched = rows[~rows.monitor], rows[rows.monitor]
@@ -83,6 +83,20 @@ def test_sharded_training_sees_every_row_and_returns_the_kept_epoch(examples, mo
     assert course.kept.validation_score == pytest.approx(recalls.mean())
 
 
+def test_a_large_shard_keeps_the_batch_size_of_its_recipe(monkeypatch):
+    sizes, gradient = [], Architecture.gradient
+
+    def note_size(architecture, parameters, inputs, *rest):
+        sizes.append(len(inputs))
+        return gradient(architecture, parameters, inputs, *rest)
+
+    monkeypatch.setattr(Architecture, "gradient", note_size)
+    recipe = neural.BASELINE_NETWORK
+    state = np.zeros((3, recipe.architecture.parameter_count), np.float32)
+    network_training._descend(network_training._Order(0, 0, recipe, 0.001, state), np.zeros((19_200, 14)), 0, 0)
+    assert sizes == [recipe.batch_size] * 300
+
+
 def test_losing_the_cached_shards_does_not_change_the_network(spark, examples, monkeypatch):
     recipe, record = briefly(neural.BASELINE_NETWORK, 3), Training.record
     _, undisturbed = neural.fit_network(examples, recipe)
