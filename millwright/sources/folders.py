@@ -3,26 +3,43 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.session import small_frame
-from millwright.sources.storage import require_path
+from millwright.sources.storage import copy_matching, glob_escaped, require_path, scratch_folder
+
+_VISIBLE_PREFIX = "copy"
 
 
 def read_text_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``file_name`` and UTF-8 ``file_text`` of each file in ``folder`` that matches the glob ``pattern``.
+    """The ``file_name`` and UTF-8 ``file_text`` of each file in ``folder`` that matches a glob such as ``*.md``.
 
-    As everywhere in Spark, names that start with an underscore or a dot are hidden.
+    No Spark reader opens a name that starts with an underscore or a dot, so such files alone are first copied
+    to the shared folder under another name.
     """
     require_path(spark, folder, "Input path")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    files, copies = _read_visible(spark, folder, pattern), scratch_folder(spark, "hidden-files")
+    if not copy_matching(spark, folder, f"[_.]{pattern}", copies, _VISIBLE_PREFIX):
+        return files
+    original_name = F.substr("file_name", F.lit(len(_VISIBLE_PREFIX) + 1))
+    return files.unionByName(_read_visible(spark, copies, pattern).withColumn("file_name", original_name))
+
+
+def _read_visible(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(glob_escaped(folder))
     contents = files.select(
         _file_name(F.col("_metadata.file_path")), F.make_valid_utf8(F.col("content").cast("string")).alias("file_text")
     )
     # Spark lists files of no bytes but yields no row for them, and an empty upload must still be reported.
-    listed = small_frame(spark, [(uri,) for uri in files.inputFiles()], "uri string").select(_file_name(F.col("uri")))
-    empty = listed.join(contents.select("file_name"), "file_name", "left_anti")
+    empty = _listing(files).join(contents.select("file_name"), "file_name", "left_anti")
     return contents.unionByName(empty.withColumn("file_text", F.lit("")))
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    """The names in the listing that Spark made for a scan, turned into a table without leaving the JVM."""
+    spark = files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(_file_name(F.col("value")))
+
+
 def _file_name(uri: Column) -> Column:
     encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
     return F.url_decode(encoded).alias("file_name")

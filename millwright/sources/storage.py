@@ -1,5 +1,6 @@
 """Small-file access through Hadoop's file systems, and the shared folder for intermediate results."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -32,6 +33,27 @@ def iter_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield entry.getPath().getName()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def copy_matching(spark: SparkSession, folder: str, pattern: str, target: str, prefix: str) -> int:
+    """Copy a folder's files that match a glob into ``target``, with ``prefix`` before each name, and count them."""
+    filesystem, matching = _locate(spark, f"{glob_escaped(folder)}/{pattern}")
+    files = [entry.getPath() for entry in filesystem.globStatus(matching) or () if entry.isFile()]
+    for source in files:
+        copy = _locate(spark, f"{target}/{prefix}{source.getName()}")
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(filesystem, source, *copy, False, filesystem.getConf())
+    return len(files)
+
+
+def glob_escaped(path: str) -> str:
+    """A glob that matches nothing but ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. An existing file is an error, never replaced."""
     filesystem, location = _locate(spark, path)
