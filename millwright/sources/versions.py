@@ -4,19 +4,24 @@ A run writes into a fresh ``v<number>-<token>`` folder and, as its last step, cr
 name in ``_published``. Readers follow the markers, so they see all tables of one run or none of them, and a
 run that stops halfway changes nothing. No rename is involved, so this also holds on object stores. Earlier
 versions stay until their owner removes them.
+
+A stream numbers its versions itself, from 0 and without gaps. Their token counts the attempts, so that each can be
+found by its number without listing the others.
 """
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.session import run_together
-from millwright.sources.storage import iter_names, write_table, write_text
+from millwright.sources.storage import exists, iter_names, write_table, write_text
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +38,23 @@ class VersionedFolder:
         names = sorted(iter_names(self.spark, f"{self.root}/_published"))
         return {int(name[1:].partition("-")[0]): f"{self.root}/{name}" for name in names}
 
+    def numbered(self, number: int) -> str | None:
+        """The folder that was published under a number of the writer's choice, if any."""
+        name, complete = self._last_attempt(number)
+        return f"{self.root}/{name}" if complete else None
+
+    def latest(self) -> str | None:
+        """The folder of the newest complete version, if any. That of a stream is found by bisection."""
+        if not self.numbered(0):
+            return next(reversed(self.published().values()), None)
+        beyond = next(2**power for power in count() if not self.numbered(2**power))
+        return self.numbered(bisect_left(range(beyond), True, key=lambda number: not self.numbered(number)) - 1)
+
     def current(self) -> str:
-        """The folder of the newest complete version."""
-        versions = self.published()
-        if not versions:
+        """The folder of the newest complete version, which must exist."""
+        if not (folder := self.latest()):
             raise FileNotFoundError(f"Nothing has been published at {self.root}")
-        return versions[max(versions)]
+        return folder
 
     def read(self, table: str) -> DataFrame:
         """A Parquet table of the newest complete version."""
@@ -48,17 +64,26 @@ class VersionedFolder:
     def publishing(self, number: int | None = None) -> Iterator[str]:
         """Yield an empty folder, and publish it if the block ends without an error."""
         if number is None:
-            number = max(self.published(), default=0) + 1
-        name = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
+            name = f"v{max(self.published(), default=0) + 1:010d}-{uuid.uuid4().hex[:8]}"
+        else:
+            name, _ = self._last_attempt(number)
         yield f"{self.root}/{name}"
         write_text(self.spark, f"{self.root}/_published/{name}", "")
         log.info("Published %s/%s", self.root, name)
 
-    def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> dict[str, DataFrame]:
+    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish Parquet tables as one version and return them as read back."""
-        with self.publishing(number) as folder:
+        with self.publishing() as folder:
             return write_tables(self.spark, tables, folder)
 
+    def _last_attempt(self, number: int) -> tuple[str, bool]:
+        """The name of a number's complete attempt, or else of its first unused one, and which of the two it is."""
+        for attempt in count():
+            name = f"v{number:010d}-{attempt:08x}"
+            complete = exists(self.spark, f"{self.root}/_published/{name}")
+            if complete or not exists(self.spark, f"{self.root}/{name}"):
+                return name, complete
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a Parquet table lies within a folder of tables."""
@@ -73,5 +98,4 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
 
 def resolve(spark: SparkSession, path: str) -> str:
     """The current version if ``path`` is a versioned output, else ``path`` itself."""
-    output = VersionedFolder(spark, path)
-    return output.current() if output.published() else path
+    return VersionedFolder(spark, path).latest() or path

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millwright.columns import TARGET
 from millwright.operators.reports import failure_totals_by_type, with_failure_rate
 from millwright.sources.storage import materialize
-from millwright.streaming.runner import add_to_totals, publish_batches
+from millwright.streaming.runner import Batch, publish_batches
 
 
 def start_failure_rates(
@@ -15,8 +15,9 @@ def start_failure_rates(
     """Keep the table ``rates`` current. An observation counts once its labels have come, before or after it."""
     labelled = observations.select("udi", "product_id").join(failures.select("udi", TARGET), "udi")
 
-    def add_batch(batch: DataFrame) -> dict[str, DataFrame]:
-        totals = materialize(add_to_totals(failure_totals_by_type(batch, products), output, "totals", "product_type"))
+    def add_batch(batch: Batch) -> dict[str, DataFrame]:
+        increments = failure_totals_by_type(batch.rows, products)
+        totals = materialize(batch.add_to_totals(increments, "totals", "product_type"))
         return {"totals": totals, "rates": with_failure_rate(totals)}
 
     return publish_batches(labelled, output, add_batch, every)

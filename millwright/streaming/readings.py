@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.columns import LINE_KEY, READING_COLUMNS, TARGET
+from millwright.functions.dates import utc_day
 from millwright.functions.numbers import percent
 from millwright.functions.rules import broken_rules, is_valid_reading
 from millwright.operators.cleaning import clean_cells, with_integer_labels
-from millwright.streaming.runner import add_to_totals, publish_new_rows
-
-_SECONDS_PER_DAY = 86_400
+from millwright.streaming.runner import Batch, publish_new_rows
 
 
 def start_cleaning(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -20,32 +19,31 @@ def start_cleaning(lines: DataFrame, output: str, every: str | None = None) -> S
     invalid_line = F.when(~is_valid_reading(), F.col("origin")).alias("invalid_line")
     cleaned = clean_cells(lines.withColumn("origin", origin)).select(*READING_COLUMNS, invalid_line)
 
-    def sort_out(batch: DataFrame) -> dict[str, DataFrame]:
+    def sort_out(batch: Batch) -> dict[str, DataFrame]:
         valid = F.isnull("invalid_line")
-        return {
-            "processed": with_integer_labels(batch.where(valid).drop("invalid_line")),
-            "quarantine": batch.where(~valid).select("invalid_line.*", "udi", broken_rules().alias("reasons")),
-        }
+        return batch.append(
+            processed=with_integer_labels(batch.rows.where(valid).drop("invalid_line")),
+            quarantine=batch.rows.where(~valid).select("invalid_line.*", "udi", broken_rules().alias("reasons")),
+        )
 
     return publish_new_rows(cleaned, output, sort_out, every)
 
 
 def start_daily_quality(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``daily_quality`` current: lines, invalid lines and failures per UTC day of export."""
-    # Counting days from the epoch keeps the session's time zone out of it.
-    export_day = F.date_from_unix_date(F.floor(F.unix_seconds("exported_at") / _SECONDS_PER_DAY).cast("int"))
+    export_day = utc_day("exported_at")
     # Whether a line reports a failure is known only if the line is valid.
     judged = clean_cells(lines).select(
         *LINE_KEY, export_day.alias("export_day"), F.when(is_valid_reading(), F.col(TARGET) == 1).alias("failed")
     )
 
-    def add_batch(batch: DataFrame) -> dict[str, DataFrame]:
-        counts = batch.groupBy("export_day").agg(
+    def add_batch(batch: Batch) -> dict[str, DataFrame]:
+        counts = batch.rows.groupBy("export_day").agg(
             F.count("*").alias("line_count"),
             F.count_if(F.isnull("failed")).alias("invalid_lines"),
             F.count_if("failed").alias("failures"),
         )
-        totals = add_to_totals(counts, output, "daily_quality", "export_day")
+        totals = batch.add_to_totals(counts, "daily_quality", "export_day")
         rate = percent(F.col("failures"), F.col("line_count") - F.col("invalid_lines"))
         return {"daily_quality": totals.withColumn("failure_rate_pct", rate)}
 

@@ -2,19 +2,31 @@
 
 A repeat is dropped however late it comes, so the streams set no watermark and their state only grows. It is
 therefore kept on disk, in RocksDB, unless the session names another state store.
+
+A commit looks only at its own version and the one before, which lists the folders that hold the appended tables.
+Every eighth batch takes the seven before it into its own folder, every 64th the 63 before it, and so on while they
+are small. So neither a commit nor a read visits all earlier batches.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.sources.storage import materialize
-from millwright.sources.versions import VersionedFolder, table_path
+from millwright.sources.storage import materialize, read_text, size_of, write_text
+from millwright.sources.versions import VersionedFolder, table_path, write_tables
+
+COMPACTION_FAN_IN = 8
+# No batch rewrites more than this.
+COMPACTION_BYTES = 2**30
 
-TablesOfBatch = Callable[[DataFrame], Mapping[str, DataFrame]]
+_PARTS_FILE = "parts.json"
+_COPY_SALTS = 64
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +36,42 @@ _STATE_SETTINGS = {
 }
 
 
+class _Part(NamedTuple):
+    """A version folder that holds the rows appended from ``first_batch`` up to its own batch."""
+
+    name: str
+    first_batch: int
+    size: int
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch's new ``rows``, the folder of the ``previous`` one, and the folders that it compacts."""
+
+    rows: DataFrame
+    previous: str | None
+    compacted: Sequence[str]
+
+    def append(self, **additions: DataFrame) -> dict[str, DataFrame]:
+        """What this batch must publish to add rows to each of these tables."""
+        if not self.compacted:
+            return additions
+        return {
+            table: rows.unionByName(_read(self.rows.sparkSession, self.compacted, table)).hint("rebalance")
+            for table, rows in additions.items()
+        }
+
+    def add_to_totals(self, increments: DataFrame, table: str, key: str) -> DataFrame:
+        """Add counts per ``key`` to those that the previous batch published in ``table``."""
+        if not self.previous:
+            return increments
+        earlier = _read(self.rows.sparkSession, [self.previous], table).select(*increments.columns)
+        return sum_by(increments.unionByName(earlier), key)
+
+
+TablesOfBatch = Callable[[Batch], Mapping[str, DataFrame]]
+
+
 def publish_batches(
     stream: DataFrame, output: str, tables_of: TablesOfBatch, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
@@ -34,12 +82,9 @@ def publish_batches(
     again; if it was not, no reader has seen any of it.
     """
 
-    def commit(batch: DataFrame, number: int) -> None:
+    def commit(rows: DataFrame, number: int) -> None:
         # Even a repeated batch is computed, because Spark advances its state by computing it.
-        batch = materialize(batch)
-        versions = VersionedFolder(batch.sparkSession, output)
-        if number not in versions.published():
-            versions.publish(tables_of(batch), number)
+        commit_batch(materialize(rows), number, output, tables_of)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit).trigger(**trigger)
@@ -59,21 +104,58 @@ def publish_new_rows(stream: DataFrame, output: str, tables_of: TablesOfBatch, e
     return publish_batches(seen.where("_new").drop("_new"), output, tables_of, every, mode="update")
 
 
-def add_to_totals(increments: DataFrame, output: str, table: str, key: str) -> DataFrame:
-    """Add a batch's counts per ``key`` to those that the previous batch published in ``table``."""
-    earlier = VersionedFolder(increments.sparkSession, output)
-    if not earlier.published():
-        return increments
-    both = increments.unionByName(earlier.read(table).select(*increments.columns))
-    return both.groupBy(key).agg(*(F.sum(name).alias(name) for name in increments.columns if name != key))
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key``, with nothing but keys in the state. A salted step first thins out masses of copies."""
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _COPY_SALTS)
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+
+def commit_batch(rows: DataFrame, number: int, output: str, tables_of: TablesOfBatch) -> None:
+    """Publish the tables of the batch with this number, unless that has been done."""
+    spark = rows.sparkSession
+    versions = VersionedFolder(spark, output)
+    if versions.numbered(number):
+        return
+    previous = versions.numbered(number - 1) if number else None
+    if number and not previous:
+        raise FileNotFoundError(f"Batch {number - 1} is missing at {output}")
+    parts = _parts(spark, previous) if previous else []
+    first_batch = _compaction_start(parts, number)
+    kept = [part for part in parts if part.first_batch < first_batch]
+    batch = Batch(rows, previous, [f"{output}/{part.name}" for part in parts[len(kept) :]])
+    with versions.publishing(number) as folder:
+        write_tables(spark, tables_of(batch), folder)
+        own = _Part(folder.rpartition("/")[2], first_batch, size_of(spark, folder))
+        write_text(spark, f"{folder}/{_PARTS_FILE}", json.dumps([*kept, own]))
 
 
 def read_batches(spark: SparkSession, output: str, *tables: str) -> list[DataFrame]:
-    """Tables to which every batch adds its rows, all as of the same batch."""
-    folders = VersionedFolder(spark, output).published().values()
-    if not folders:
-        raise FileNotFoundError(f"No batch has been published at {output}")
-    return [spark.read.parquet(*(table_path(folder, table) for folder in folders)) for table in tables]
+    """Tables to which every batch appends its rows, all as of the same batch."""
+    folders = [f"{output}/{part.name}" for part in _parts(spark, VersionedFolder(spark, output).current())]
+    return [_read(spark, folders, table) for table in tables]
+
+
+def sum_by(counts: DataFrame, key: str) -> DataFrame:
+    """The sum of every other column per ``key``."""
+    return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in counts.columns if name != key))
+
+
+def _compaction_start(parts: Sequence[_Part], number: int) -> int:
+    """The first batch of the longest run that ends at ``number``, is due for compaction and is small enough."""
+    first_batch, span = number, COMPACTION_FAN_IN
+    while (number + 1) % span == 0:
+        if sum(part.size for part in parts if part.first_batch > number - span) > COMPACTION_BYTES:
+            break
+        first_batch, span = number + 1 - span, span * COMPACTION_FAN_IN
+    return first_batch
+
+
+def _parts(spark: SparkSession, folder: str) -> list[_Part]:
+    return [_Part(*part) for part in json.loads(read_text(spark, f"{folder}/{_PARTS_FILE}"))]
+
+
+def _read(spark: SparkSession, folders: Sequence[str], table: str) -> DataFrame:
+    return spark.read.parquet(*(table_path(folder, table) for folder in folders))
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millwright.models.artifacts import load_artifact
 from millwright.models.scoring import with_failure_risk
-from millwright.streaming.runner import publish_new_rows
+from millwright.streaming.runner import Batch, publish_new_rows
 
 
 def start_scoring(requests: DataFrame, model_path: str, output: str, every: str | None = None) -> StreamingQuery:
@@ -17,8 +17,8 @@ def start_scoring(requests: DataFrame, model_path: str, output: str, every: str
     preparation = classifier.model.preparation
     inputs = preparation.complete(requests).select("request_id", *preparation.features)
 
-    def score(batch: DataFrame) -> dict[str, DataFrame]:
-        scored = with_failure_risk(batch, classifier)
-        return {"scores": scored.select("request_id", "failure_probability", "failure_prediction", "status")}
+    def score(batch: Batch) -> dict[str, DataFrame]:
+        scored = with_failure_risk(batch.rows, classifier)
+        return batch.append(scores=scored.select("request_id", "failure_probability", "failure_prediction", "status"))
 
     return publish_new_rows(inputs, output, score, every)
