@@ -6,12 +6,13 @@ medians and the population deviation, and learns the statistics of all cross-val
 
 import math
 from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from millwright.columns import DERIVED_FEATURES, PRODUCT_TYPES, require_columns
 from millwright.functions.numbers import finite
@@ -20,12 +21,15 @@ from millwright.operators.quantiles import describe_counts
 from millwright.session import run_together, small_frame
 from millwright.sources.storage import materialize
 
-TYPE = "product_type"
+# Text features whose categories are known beforehand. Those of any other are learned.
+DECLARED_CATEGORIES = {"product_type": tuple(sorted(PRODUCT_TYPES))}
+# Model inputs are dense, so a feature with more categories is refused. ``encoding`` takes any number.
+MAX_CATEGORIES = 1000
 
 
 @dataclass(frozen=True)
 class FeatureStatistics:
-    """What was learned about one feature. The type has a ``fill_text``; numbers have the other values."""
+    """What was learned about one feature. Text has ``fill_text`` and ``categories``; numbers have the rest."""
 
     feature: str
     missing_count: int = 0
@@ -33,11 +37,23 @@ class FeatureStatistics:
     fill_text: str | None = None
     mean: float | None = None
     scale: float | None = None
+    categories: Sequence[str] | None = None
+
+    @property
+    def is_text(self) -> bool:
+        """Whether the feature is categorical."""
+        return self.categories is not None
+
+    def prepared(self) -> Column:
+        """The filled text, or the filled and standardised number."""
+        if self.is_text:
+            return F.coalesce(self.feature, F.lit(self.fill_text))
+        return (F.coalesce(finite(self.feature), F.lit(self.fill_number)) - self.mean) / self.scale
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """Turns features into model inputs: the standardised numbers, then one indicator per product type."""
+    """Turns features into model inputs: the standardised numbers, then one indicator per category of each text."""
 
     statistics: tuple[FeatureStatistics, ...]
 
@@ -49,20 +65,17 @@ class Preparation:
     @property
     def width(self) -> int:
         """The number of inputs."""
-        return sum(len(PRODUCT_TYPES) if name == TYPE else 1 for name in self.features)
+        return sum(len(entry.categories) if entry.is_text else 1 for entry in self.statistics)
 
     @cached_property
     def encoded_columns(self) -> dict[str, Column]:
-        """The inputs by name, over rows that have all features. An unknown type sets no indicator."""
-        numbers, indicators = {}, {}
-        for entry in self.statistics:
-            if entry.feature == TYPE:
-                filled = F.coalesce(TYPE, F.lit(entry.fill_text))
-                for letter in sorted(PRODUCT_TYPES):
-                    indicators[f"type_{letter.lower()}"] = filled.eqNullSafe(letter).cast("double")
-            else:
-                filled = F.coalesce(finite(entry.feature), F.lit(entry.fill_number))
-                numbers[f"z_{entry.feature}"] = (filled - entry.mean) / entry.scale
+        """The inputs by name, over rows that have all features. An unknown category sets no indicator."""
+        numbers = {f"z_{entry.feature}": entry.prepared() for entry in self.statistics if not entry.is_text}
+        indicators = {
+            f"{entry.feature}={category}": entry.prepared().eqNullSafe(category).cast("double")
+            for entry in self.statistics
+            for category in entry.categories or ()
+        }
         return numbers | indicators
 
     def complete(self, rows: DataFrame) -> DataFrame:
@@ -81,13 +94,19 @@ class Preparation:
     @classmethod
     def from_records(cls, records: Sequence[dict], features: Sequence[str]) -> "Preparation":
         """Restore saved statistics, in the order of ``features``."""
-        by_feature = {record["feature"]: FeatureStatistics(**record) for record in records}
-        return cls(tuple(by_feature[name] for name in features))
+        by_feature = {record["feature"]: record for record in records}
+        completed = ({"categories": DECLARED_CATEGORIES.get(name)} | by_feature[name] for name in features)
+        return cls(tuple(FeatureStatistics(**record) for record in completed))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The statistics as a table with one row per feature."""
+        """The statistics, without the categories, as a table with one row per feature."""
         schema = "feature string, missing_count long, fill_number double, fill_text string, mean double, scale double"
-        return small_frame(spark, [tuple(record.values()) for record in self.to_records()], schema)
+        return small_frame(spark, [tuple(record.values())[:-1] for record in self.to_records()], schema)
+
+
+def text_features(rows: DataFrame, features: Sequence[str]) -> list[str]:
+    """The features that are categorical by their column type. All others are numeric."""
+    return [name for name in features if isinstance(rows.schema[name].dataType, StringType)]
 
 
 def fit_preparation(rows: DataFrame, features: Sequence[str]) -> Preparation:
@@ -95,7 +114,12 @@ def fit_preparation(rows: DataFrame, features: Sequence[str]) -> Preparation:
     return fit_preparations(rows, features, [F.lit(True)])[0]
 
 
-def fit_preparations(rows: DataFrame, features: Sequence[str], subsets: Sequence[Column]) -> list[Preparation]:
+def fit_preparations(
+    rows: DataFrame,
+    features: Sequence[str],
+    subsets: Sequence[Column],
+    declared: Mapping[str, Sequence[str]] = DECLARED_CATEGORIES,
+) -> list[Preparation]:
     """Learn one preparation per condition in ``subsets``, which may overlap.
 
     Rows are counted under a bit mask of the subsets that they belong to; only the counts are replicated.
@@ -104,13 +128,15 @@ def fit_preparations(rows: DataFrame, features: Sequence[str], subsets: Sequence
     require_columns(rows, features, "Training input")
     membership = sum(F.when(subset, 1 << index).otherwise(0) for index, subset in enumerate(subsets))
     members = rows.withColumn("membership", membership).where(F.col("membership") > 0)
-    numbers = [name for name in features if name != TYPE]
+    texts = text_features(rows, features)
+    numbers = [name for name in features if name not in texts]
     steps = [partial(_learn_numbers, members, numbers, len(subsets))] if numbers else []
-    if TYPE in features:
-        steps.append(partial(_learn_type, members, len(subsets)))
+    steps += [partial(_learn_text, members, name, len(subsets), declared.get(name)) for name in texts]
     learned = ChainMap(*run_together(rows.sparkSession, steps))
+    blank = {name: _without_values(name, 0) for name in numbers}
+    blank |= {name: FeatureStatistics(name, categories=declared.get(name, ())) for name in texts}
     return [
-        Preparation(tuple(learned.get((subset, name), _without_values(name, 0)) for name in features))
+        Preparation(tuple(learned.get((subset, name), blank[name]) for name in features))
         for subset in range(len(subsets))
     ]
 
@@ -122,20 +148,21 @@ def _learn_numbers(members: DataFrame, numbers: list[str], subsets: int) -> dict
     return {(summary.subset, summary.feature): _number_statistics(summary) for summary in summaries.collect()}
 
 
-def _learn_type(members: DataFrame, subsets: int) -> dict[tuple[int, str], FeatureStatistics]:
-    summaries = (
-        _counts_per_subset(members.select("membership", TYPE), subsets)
-        .groupBy("subset", TYPE)
-        .agg(F.sum("count").alias("rows"))
-        .groupBy("subset")
-        .agg(
-            F.sum(F.when(F.isnull(TYPE), F.col("rows")).otherwise(0)).alias("missing"),
-            F.min(F.when(F.isnotnull(TYPE), F.struct(-F.col("rows"), TYPE)))[TYPE].alias("commonest"),
-        )
+def _learn_text(
+    members: DataFrame, name: str, subsets: int, declared: Sequence[str] | None
+) -> dict[tuple[int, str], FeatureStatistics]:
+    counts = _counts_per_subset(members.select("membership", F.col(name).alias("text")), subsets)
+    counts = counts.groupBy("subset", "text").agg(F.sum("count").alias("rows"))
+    if declared is None and members.select(name).dropna().distinct().count() > MAX_CATEGORIES:
+        raise ValueError(f"The feature {name} has more than {MAX_CATEGORIES} categories")
+    summaries = counts.groupBy("subset").agg(
+        F.sum(F.when(F.isnull("text"), F.col("rows")).otherwise(0)),
+        F.min(F.when(F.isnotnull("text"), F.struct(-F.col("rows"), "text")))["text"],
+        F.sort_array(F.collect_list("text")) if declared is None else F.lit(list(declared)),
     )
     return {
-        (summary.subset, TYPE): FeatureStatistics(TYPE, summary.missing, fill_text=summary.commonest)
-        for summary in summaries.collect()
+        (subset, name): FeatureStatistics(name, missing, fill_text=commonest, categories=tuple(categories))
+        for subset, missing, commonest, categories in summaries.collect()
     }
 
 
@@ -158,6 +185,4 @@ def _number_statistics(summary: Row) -> FeatureStatistics:
 
 
 def _without_values(feature: str, missing: int) -> FeatureStatistics:
-    if feature == TYPE:
-        return FeatureStatistics(feature, missing)
     return FeatureStatistics(feature, missing, fill_number=0.0, mean=0.0, scale=1.0)

@@ -1,20 +1,23 @@
 """The log of what deployed models gave for held-out observations, and the registry of those models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.columns import TARGET
+from millwright.columns import MODE_FLAGS, TARGET
 from millwright.functions.decisions import CRITICAL_ANOMALY, FAILURE_RISK, alert, status
-from millwright.functions.numbers import finite, is_finite
+from millwright.functions.numbers import finite, is_finite, ratio_or_zero
 from millwright.operators.joins import lookup_join
+from millwright.operators.layout import as_rows
 
 
-def labelled_scores(scores: DataFrame, failures: DataFrame) -> DataFrame:
-    """The distinct finite scores of observations whose target is 0 or 1, with that target as ``label``.
+def labelled_scores(scores: DataFrame, failures: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """The distinct finite scores of observations whose target is 0 or 1, with that ``label`` and any ``flags``.
 
     Repeats are dropped first, so that the join meets a ``udi`` at most once per model.
     """
-    labels = failures.where(F.col(TARGET).isin(0, 1)).select("udi", F.col(TARGET).alias("label"))
+    labels = failures.where(F.col(TARGET).isin(0, 1)).select("udi", F.col(TARGET).alias("label"), *flags)
     return scores.where(is_finite("score")).distinct().join(labels, "udi")
 
 
@@ -38,3 +41,22 @@ def threshold_decisions(scores: DataFrame, registry: DataFrame) -> DataFrame:
         alerted.alias("alert"),
         status(alerted, alert_text).alias("status"),
     )
+
+
+def recall_by_failure_mode(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and ``failure_mode``: how many ``failures`` were ``caught`` at the ``threshold``, and how many missed.
+
+    A failure belongs to every mode whose flag is 1, and to UNFLAGGED if there is none. Every mode has a row.
+    """
+    modes = {flag.upper(): F.col(flag).eqNullSafe(1) for flag in MODE_FLAGS}
+    modes["UNFLAGGED"] = ~F.greatest(*modes.values())
+    failed, alerted = F.col("label") == 1, F.col("score") >= F.col("threshold")
+    counts = scored.groupBy(*by).agg(
+        *(F.count_if(failed & applies).alias(mode) for mode, applies in modes.items()),
+        *(F.count_if(failed & applies & alerted).alias(f"{mode}_caught") for mode, applies in modes.items()),
+    )
+    lines = [(mode, F.col(mode), F.col(f"{mode}_caught")) for mode in modes]
+    failures, caught = F.col("failures"), F.col("caught")
+    return counts.select(*by, as_rows(["failure_mode", "failures", "caught"], lines)).withColumns(
+        {"missed": failures - caught, "recall": ratio_or_zero(caught, failures)}
+    )

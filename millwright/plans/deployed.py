@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.columns import TARGET
+from millwright.columns import MODE_FLAGS, TARGET
 from millwright.functions.numbers import is_finite
 from millwright.jobs.model_review import compare_deployed_models
 from millwright.operators import evaluation, ranking, score_log, thresholds
@@ -74,6 +74,14 @@ def hybrid_alert_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.alert_overlap(_scores_with_thresholds(spark, data_dir).where(_holdout("test")))
 
 
+def recall_by_failure_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of failure each model with a threshold catches on its test rows, and which it misses."""
+    scores = read_table(spark, data_dir, "model_scores").where(_holdout("test"))
+    labelled = score_log.labelled_scores(scores, read_table(spark, data_dir, "failures"), MODE_FLAGS)
+    scored = score_log.with_model_details(labelled, _models_with_thresholds(spark, data_dir))
+    return score_log.recall_by_failure_mode(scored, ["model_id", "model_kind"])
+
+
 def anomaly_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth density curves of each detector's test errors, for healthy and for failed rows."""
     scored = _scores_of(spark, data_dir, _kind("detector")).where(_holdout("test"))
@@ -90,8 +98,11 @@ def _scores_of(spark: SparkSession, data_dir: str, models: Column | None = None)
 
 
 def _scores_with_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry = read_table(spark, data_dir, "model_registry").where(is_finite("threshold"))
-    return score_log.with_model_details(_scores_of(spark, data_dir), registry)
+    return score_log.with_model_details(_scores_of(spark, data_dir), _models_with_thresholds(spark, data_dir))
+
+
+def _models_with_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_registry").where(is_finite("threshold"))
 
 
 def _kind(name: str) -> Column:

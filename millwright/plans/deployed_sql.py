@@ -139,3 +139,15 @@ points AS (SELECT *, unnest(range(200))::INT AS point_no FROM classes)
 SELECT model_id, label AS machine_failure, point_no, point_no / 199 * axis_end AS x,
        avg(exp(-pow((point_no / 199 * axis_end - score) / width, 2) / 2) / (width * sqrt(2 * pi()))) AS density
 FROM points JOIN errors USING (model_id, label) GROUP BY model_id, label, point_no, axis_end"""
+
+RECALL_BY_FAILURE_MODE = f"""
+WITH {_SCORED},
+modes AS (
+    SELECT *, unnest(['TWF', 'HDF', 'PWF', 'OSF', 'RNF', 'UNFLAGGED']) AS failure_mode,
+           unnest([twf, hdf, pwf, osf, rnf, 1 - list_contains([twf, hdf, pwf, osf, rnf], 1)::INT]) AS flag
+    FROM scored JOIN failures USING (udi) WHERE holdout = 'test' AND threshold IS NOT NULL),
+counted AS (
+    SELECT model_id, model_kind, failure_mode, count(*) FILTER (label = 1 AND flag = 1) AS failures,
+           count(*) FILTER (label = 1 AND flag = 1 AND score >= threshold) AS caught
+    FROM modes GROUP BY ALL)
+SELECT *, failures - caught AS missed, {ratio("caught", "failures")} AS recall FROM counted"""

@@ -91,3 +91,35 @@ completed AS (
 SELECT request_id, {each(_STANDARDISED, NUMERIC_FEATURES)},
        {each("(kind IS NOT DISTINCT FROM upper('@'))::DOUBLE AS type_@", "hlm")}
 FROM completed"""
+
+_DRIFT_CELLS = union(
+    [
+        "SELECT request_day, 'product_type' AS feature, product_type AS text, NULL::DOUBLE AS x FROM sides",
+        *(f"SELECT request_day, '{name}', NULL, {finite(name)} FROM sides" for name in MEASUREMENTS),
+    ]
+)
+
+MONITOR_INPUT_DRIFT = f"""
+WITH sides AS (
+    SELECT make_timestamp(epoch_us(requested_at))::DATE AS request_day, *
+    FROM (SELECT DISTINCT * FROM scoring_requests)
+    UNION ALL BY NAME SELECT * FROM reading_history WHERE machine_failure IN (0, 1)),
+cells AS (SELECT *, text IS NULL AND x IS NULL AS missing FROM ({_DRIFT_CELLS})),
+days AS (
+    SELECT request_day, feature, count(*) AS requests, count(*) FILTER (missing) AS missing_count
+    FROM cells WHERE request_day IS NOT NULL GROUP BY ALL),
+counted AS (
+    SELECT days.request_day, feature, text, x, count(cells.request_day) AS own, count(*) - own AS base
+    FROM days JOIN cells USING (feature)
+    WHERE NOT missing AND coalesce(cells.request_day = days.request_day, true) GROUP BY 1, 2, 3, 4),
+shares AS (
+    SELECT *, own / nullif(sum(own) OVER whole, 0) - base / nullif(sum(base) OVER whole, 0) AS surplus,
+           min(x) FILTER (base > 0) OVER whole AS lowest, max(x) FILTER (base > 0) OVER whole AS highest
+    FROM counted WINDOW whole AS (PARTITION BY request_day, feature)),
+distances AS (
+    SELECT request_day, feature,
+           sum(own * coalesce(x NOT BETWEEN lowest AND highest, base = 0)::INT)::BIGINT AS unseen_count,
+           if(feature = 'product_type', sum(abs(surplus)) / 2, max(abs(running))) AS distance
+    FROM (SELECT *, sum(surplus) OVER (PARTITION BY request_day, feature ORDER BY x) AS running FROM shares)
+    WHERE surplus IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM days LEFT JOIN distances USING (request_day, feature)"""
