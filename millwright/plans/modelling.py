@@ -73,6 +73,11 @@ def train_classical_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.evaluate_and_publish(trained, examples, scratch_folder(spark, "classifier"))["comparison"]
 
 
+def compare_supervised_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four classical classifiers and the wide network, in metrics and money, on the same test rows."""
+    return training.compare_supervised_models(_examples(spark, data_dir), scratch_folder(spark, "model-comparison"))
+
+
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the three derived features improve a logistic baseline."""
     return importance.compare_feature_sets(_examples(spark, data_dir))
