@@ -82,18 +82,15 @@ def as_of_join(
     """Add, as the struct ``name``, the last event of the same key at or before each row's time.
 
     ``event_order`` is the event's time column followed by its tie-breakers. Both sides are merged into one
-    timeline with a running maximum, so no pairs are formed and a busy key is split by time.
+    timeline with a running maximum, so no pairs are formed and a busy key is split by time. Of the events of one
+    key and time, only the last enters it.
     """
     details = [column for column in events.columns if column not in (key, *event_order)]
+    moments = events.groupBy(key, F.col(event_order[0]).alias("_time"))
     timeline = union_all(
         [
             rows.withColumns({"_time": F.col(row_time), "_is_row": F.lit(True)}),
-            events.select(
-                key,
-                F.col(event_order[0]).alias("_time"),
-                F.lit(False).alias("_is_row"),
-                F.struct(*event_order, *details).alias(name),
-            ),
+            moments.agg(F.max(F.struct(*event_order, *details)).alias(name)).withColumn("_is_row", F.lit(False)),
         ]
     )
     bucketed = with_range_bucket(materialize(timeline), F.col("_time"))
