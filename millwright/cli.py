@@ -4,20 +4,24 @@ The exit status is 0 on success, 1 if data failed validation, and 2 if a job cou
 """
 
 import argparse
+import json
+import pkgutil
 import sys
+import traceback
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.assistant.answers import look_up_messages, with_answers
 from millwright.assistant.index import build_index, load_index
 from millwright.assistant.terms import default_stop_words
-from millwright.jobs import analytics, feature_study, ingest, quality, store, training
+from millwright.jobs import analytics, answering, feature_study, ingest, quality, store, training, upload_reports
 from millwright.models.artifacts import load_artifact
-from millwright.models.examples import prepare_examples
+from millwright.models.examples import SHARD_ROWS, prepare_examples
 from millwright.models.scoring import score_with_both, with_failure_risk
+from millwright.models.tuning import SEARCH_ROWS
+from millwright.operators.top_matches import Cutoff
 from millwright.plans.catalog import ready_made_queries
 from millwright.session import create_session
 from millwright.sources.csv_tables import PROCESSED_CSV, read_processed_csv, read_raw_csv
@@ -58,15 +62,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.run(create_session(args.master), args) or 0
     except (FileNotFoundError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
-        return COULD_NOT_RUN
+    except Exception:
+        # Left to Python, this would exit with the status that stands for failed validation.
+        traceback.print_exc()
+    return COULD_NOT_RUN
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> int:
     """Validate a folder of CSV uploads file by file, and publish those that pass."""
-    files = read_text_folder(spark, args.input, "*.[cC][sS][vV]")
-    if files.isEmpty():
-        raise ValueError(f"There is no CSV file at {args.input}")
-    result = ingest.ingest_uploads(files, _output_unless_validating(args), args.folder_per_file)
+    result = ingest.ingest_uploads(_uploads(spark, args.input), _output_unless_validating(args), args.folder_per_file)
     _show(result.findings.orderBy("severity", "file_name"))
     files_by_status = dict(result.summary.groupBy("status").count().collect())
     print(", ".join(f"{count} {status}" for status, count in sorted(files_by_status.items())))
@@ -108,10 +112,18 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Preview the twelve standard reports over a store."""
-    count = analytics.show_reports(store.open_store(spark, args.store), args.preview_rows)
+    count = analytics.show_reports(analytics.run_reports(store.open_store(spark, args.store), args.preview_rows))
     print(f"\nRan {count} reports")
 
 
+def _uploads_to_reports(spark: SparkSession, args: Namespace) -> int:
+    """Validate a folder of CSV uploads, load those that pass into a new store, and preview its reports."""
+    tables = upload_reports.report_on_uploads(_uploads(spark, args.input), args.output, args.preview_rows)
+    _show(tables["left_out"].orderBy("stage", "file_name"))
+    analytics.show_reports(tables["reports"])
+    return 0 if tables["left_out"].isEmpty() else VALIDATION_FAILED
+
+
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Explore a labelled history and publish the reports and the feature table."""
     _show(feature_study.study_features(_table(spark, args.input), args.output)["screening"])
@@ -119,8 +131,15 @@ def _study(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model on a labelled history and publish it with its reports."""
-    examples = prepare_examples(_table(spark, args.input), unlabelled_as_healthy=args.kind != "classical")
-    _show(training.evaluate_and_publish(_TRAINERS[args.kind](examples), examples, args.output)["per_class"])
+    classical = args.kind == "classical"
+    examples = prepare_examples(_table(spark, args.input), not classical, shard_rows=args.shard_rows)
+    trained = _TRAINERS[args.kind](examples, **({"search_rows": args.search_rows} if classical else {}))
+    _show(training.evaluate_and_publish(trained, examples, args.output)["per_class"])
+
+
+def _compare_supervised(spark: SparkSession, args: Namespace) -> None:
+    """Train four classical classifiers and a network, and publish their comparison on shared test rows."""
+    _show(training.compare_supervised_models(prepare_examples(_table(spark, args.input)), args.output, args.settings))
 
 
 def _compare(spark: SparkSession, args: Namespace) -> None:
@@ -147,9 +166,12 @@ def _index(spark: SparkSession, args: Namespace) -> None:
 
 
 def _answer(spark: SparkSession, args: Namespace) -> None:
-    """Answer a table of chat messages from a search index."""
-    answers = with_answers(look_up_messages(_table(spark, args.input), load_index(spark, args.index)))
-    _show(_publish(answers, args.output, "answers").groupBy("mode").count())
+    """Answer a table of chat messages from a search index, with prompts and, if named, a language model."""
+    requests = _table(spark, args.requests) if args.requests else None
+    connect = pkgutil.resolve_name(args.model) if args.model else None
+    messages = _table(spark, args.input)
+    answers = answering.answer_messages(messages, args.index, args.output, requests, args.top_k, connect)
+    _show(answers.groupBy("mode").count())
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -202,19 +224,27 @@ def _parser() -> argparse.ArgumentParser:
     command("quality", _quality, "input", "output")
     command("build-store", _build_store, "input", "store")
     command("upsert", _upsert, "input", "store", "output")
-    options = command("reports", _reports, "store")
-    options.add_argument("--preview-rows", type=int, default=analytics.PREVIEW_ROWS)
+    all_the_way = command("uploads-to-reports", _uploads_to_reports, "input", "output")
+    for options in (command("reports", _reports, "store"), all_the_way):
+        options.add_argument("--preview-rows", type=int, default=analytics.PREVIEW_ROWS)
 
     command("study", _study, "input", "output")
     options = command("train", _train, "input", "output")
     options.add_argument("kind", choices=_TRAINERS)
+    options.add_argument("--shard-rows", type=int, default=SHARD_ROWS, help="rows that one task trains on")
+    options.add_argument("--search-rows", type=int, default=SEARCH_ROWS, help="most rows per trial fit of the search")
+    options = command("compare-supervised", _compare_supervised, "input", "output")
+    options.add_argument("--settings", type=json.loads, help='tuned settings, e.g. {"random_forest": {"trees": 400}}')
     command("compare", _compare, "input", "classifier", "detector")
     options = command("score", _score, "input", "classifier", "output")
     options.add_argument("--detector", metavar="PATH")
 
     options = command("index", _index, "input", "output")
     options.add_argument("--stop-words", metavar="PATH", help="table of words; by default Spark's English list")
-    command("answer", _answer, "input", "index", "output")
+    options = command("answer", _answer, "input", "index", "output")
+    options.add_argument("--requests", metavar="PATH", help="scoring requests, whose inputs enter the prompts")
+    options.add_argument("--top-k", type=int, default=Cutoff.top_k, help="most passages per message")
+    options.add_argument("--model", metavar="MODULE:FUNCTION", help="returns a function of instructions and prompt")
 
     options = command("stream", _stream, "input", "output")
     options.add_argument("name", choices=_STREAM_INPUTS)
@@ -233,6 +263,13 @@ def _output_unless_validating(args: Namespace) -> str | None:
     return None if args.validate_only else args.output
 
 
+def _uploads(spark: SparkSession, folder: str) -> DataFrame:
+    files = read_text_folder(spark, folder, "*.[cC][sS][vV]")
+    if files.isEmpty():
+        raise ValueError(f"There is no CSV file at {folder}")
+    return files
+
+
 def _table(spark: SparkSession, path: str) -> DataFrame:
     require_path(spark, path, "Table")
     return spark.read.parquet(path)

@@ -54,9 +54,9 @@ def run_reports(store: Store, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
     )
 
 
-def show_reports(store: Store, preview_rows: int = PREVIEW_ROWS) -> int:
-    """Print each report's column names and first rows, and return the number of reports run."""
-    results = run_reports(store, preview_rows).collect()
+def show_reports(previews: DataFrame) -> int:
+    """Print the column names and first rows that ``run_reports`` gave, and return the number of reports."""
+    results = sorted(previews.collect())
     for result in results:
         print(f"\n{result.query_no}. {result.query_name} ({result.result_rows} rows)")
         print(SEPARATOR.join(result.column_names), *result.preview, sep="\n")

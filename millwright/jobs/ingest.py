@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import READING_COLUMNS
@@ -10,9 +10,9 @@ from millwright.operators.cleaning import clean_cells
 from millwright.operators.joins import lookup_join
 from millwright.operators.layout import union_all
 from millwright.operators.validation import ERROR, WARNING, Check, failed_checks, findings, validate
-from millwright.sources.csv_tables import PROCESSED_CSV, read_raw_csv, write_processed_csv
+from millwright.sources.csv_tables import PROCESSED_CSV, write_processed_csv
 from millwright.sources.csv_uploads import read_records, split_files
-from millwright.sources.storage import materialize
+from millwright.sources.storage import materialize, stage_table
 from millwright.sources.versions import VersionedFolder, write_tables
 
 
@@ -34,20 +34,18 @@ def ingest_uploads(files: DataFrame, output: str | None, folder_per_file: bool =
     spark = files.sparkSession
     split = materialize(split_files(files))
     records = read_records(split).drop("record_no")
-    readings = materialize(clean_cells(records).distinct())
+    readings = stage_table(clean_cells(records).distinct(), "uploaded-readings")
     verdicts = materialize(_judge(split, readings))
     if output is None:
-        return IngestResult(_summary(verdicts.withColumn("written_rows", F.lit(0))), _findings(verdicts))
+        return IngestResult(_summary(verdicts, written=F.lit(False)), _findings(verdicts))
 
     with VersionedFolder(spark, output).publishing() as folder:
-        passed = verdicts.where(F.col("status") == "passed").select("file_name", "extra_columns")
-        written = passed.select("file_name", F.lit(0).alias("written_rows"))
+        has_passed = F.col("status") == "passed"
+        passed = verdicts.where(has_passed).select("file_name", "extra_columns")
         if not passed.isEmpty():
             path = f"{folder}/{PROCESSED_CSV}"
             write_processed_csv(_processed_rows(readings, passed), path, "file_name" if folder_per_file else None)
-            stored = read_raw_csv(spark, path, multi_line=True)
-            written = stored.groupBy("file_name").agg(F.count("*").alias("written_rows"))
-        reports = {"summary": _summary(verdicts.join(written, "file_name", "left")), "findings": _findings(verdicts)}
+        reports = {"summary": _summary(verdicts, written=has_passed), "findings": _findings(verdicts)}
         return IngestResult(**write_tables(spark, reports, folder))
 
 
@@ -77,14 +75,14 @@ def _processed_rows(readings: DataFrame, passed: DataFrame) -> DataFrame:
     )
 
 
-def _summary(verdicts: DataFrame) -> DataFrame:
+def _summary(verdicts: DataFrame, written: Column) -> DataFrame:
     return verdicts.select(
         "file_name",
         "status",
         "raw_rows",
         F.col("total_rows").alias("clean_rows"),
         F.sort_array(failed_checks(WARNING)["check_name"]).alias("warnings"),
-        F.coalesce("written_rows", F.lit(0)).cast("long").alias("written_rows"),
+        F.when(written, F.col("total_rows")).otherwise(0).alias("written_rows"),
     )
 
 

@@ -13,7 +13,7 @@ from millwright.operators.layout import spread
 from millwright.operators.profiling import column_profile
 from millwright.operators.validation import WARNING, Check, check_report, findings, validate
 from millwright.sources.csv_tables import PROCESSED_CSV, write_processed_csv
-from millwright.sources.storage import materialize
+from millwright.sources.storage import materialize, stage_table
 from millwright.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -25,8 +25,7 @@ def assess_deliveries(raw: DataFrame, output: str) -> dict[str, DataFrame]:
     Publishes and returns ``summary`` and ``findings`` per delivery, the ``profile`` of the raw columns,
     and the ``processed`` rows of the deliveries that passed. An empty processed table is never written.
     """
-    cleaned = clean_cells(spread(raw, *LINE_KEY)).groupBy("delivery_id", *READING_COLUMNS)
-    readings = materialize(cleaned.agg(F.count("*").alias("copies")))
+    readings = _distinct_readings(raw)
     failures = F.count_if(F.col(TARGET) == 1)
     sizes = readings.groupBy("delivery_id").agg(
         F.sum("copies").alias("raw_rows"),
@@ -49,6 +48,11 @@ def assess_deliveries(raw: DataFrame, output: str) -> dict[str, DataFrame]:
     return VersionedFolder(raw.sparkSession, output).publish(tables)
 
 
+def delivery_findings(raw: DataFrame) -> DataFrame:
+    """The ``findings`` of ``assess_deliveries`` alone, without profiling or publishing anything."""
+    return findings(validate(_distinct_readings(raw), ["delivery_id"], compare_rows=False), ["delivery_id"])
+
+
 def quarantine_lines(raw: DataFrame, output: str) -> DataFrame:
     """Publish and return the ``quarantine`` table: every invalid line with its raw cells and reasons."""
     tables = {"quarantine": invalid_lines(spread(raw, *LINE_KEY))}
@@ -61,7 +65,7 @@ def process_data_set(raw: DataFrame, output: str | None, max_missing_pct: float
     If it passes and there is an ``output``, it is published as a processed CSV table. Extra columns are kept,
     count when rows are compared, and earn a warning.
     """
-    readings = materialize(clean_cells(raw).distinct())
+    readings = stage_table(clean_cells(raw).distinct(), "cleaned-readings")
     extras = [name for name in readings.columns if name not in READING_COLUMNS]
     warnings = [Check("extra_column", name, WARNING, F.lit(True)) for name in extras]
     result = materialize(
@@ -71,3 +75,9 @@ def process_data_set(raw: DataFrame, output: str | None, max_missing_pct: float
         with VersionedFolder(raw.sparkSession, output).publishing() as folder:
             write_processed_csv(readings, f"{folder}/{PROCESSED_CSV}")
     return check_report(result)
+
+
+def _distinct_readings(raw: DataFrame) -> DataFrame:
+    """Each delivery's cleaned readings with their number of ``copies``, staged for the passes of a validation."""
+    cleaned = clean_cells(spread(raw, *LINE_KEY)).groupBy("delivery_id", *READING_COLUMNS)
+    return stage_table(cleaned.agg(F.count("*").alias("copies")), "delivered-readings")

@@ -14,7 +14,7 @@ from millwright.operators.store import STORE_TABLES, Store, key_audit
 from millwright.operators.upsert import merge_readings
 from millwright.operators.validation import ERROR, Check, findings, validate
 from millwright.sources.storage import require_path, write_table
-from millwright.sources.tables import conform, read_table
+from millwright.sources.tables import column_names, conform, read_as_stored
 from millwright.sources.versions import VersionedFolder, resolve, table_path, write_tables
 
 
@@ -23,33 +23,39 @@ def open_store(spark: SparkSession, path: str) -> Store:
     folder = resolve(spark, path)
     for table in STORE_TABLES:
         require_path(spark, table_path(folder, table), f"Table {table}")
-    return Store(partial(read_table, spark, folder))
+    return Store(partial(read_as_stored, spark, folder))
 
 
-def batch_errors(readings: DataFrame, batch: str = "batch_id") -> DataFrame:
+def batch_errors(readings: DataFrame, batch: str = "batch_id", keep_fractions: bool = False) -> DataFrame:
     """The errors that keep batches of typed readings out of the store, with their numbers of violations."""
-    # Speed and wear are stored as integers, which would silently cut off a fraction.
+    # Speed and wear are otherwise stored as integers, which would silently cut off a fraction.
     fractions = [
         Check("whole_number", name, ERROR, ~finite(name).try_cast("int").eqNullSafe(finite(name)))
         for name in ("rotational_speed_rpm", "tool_wear_min")
     ]
     # A repeated row also repeats its udi, so whole rows need not be compared.
-    results = validate(readings, [batch], compare_rows=False, extra_checks=fractions)
+    results = validate(readings, [batch], compare_rows=False, extra_checks=() if keep_fractions else fractions)
     errors = findings(results, [batch]).where(F.col("severity") == ERROR).drop("severity")
     return union_all([errors, *(_ids_in_other_batches(readings, batch, name) for name in IDENTIFIERS)])
 
 
-def build_store(readings: DataFrame, path: str, batch: str = "batch_id") -> tuple[Store, DataFrame]:
+def build_store(
+    readings: DataFrame, path: str, batch: str = "batch_id", keep_fractions: bool = False
+) -> tuple[Store, DataFrame]:
     """Validate typed readings batch by batch and publish the sound batches as a new store.
 
     Returns the store and the errors of the refused batches, which are published as ``refused_batches``.
-    Nothing is published if the written tables violate a key.
+    Nothing is published if the written tables violate a key. A batch with a fractional speed or wear is refused,
+    unless ``keep_fractions`` stores the readings in the types they come in.
     """
     spark = readings.sparkSession
     with VersionedFolder(spark, path).publishing() as folder:
-        refused = write_table(batch_errors(readings, batch), table_path(folder, "refused_batches"))
+        refused = write_table(batch_errors(readings, batch, keep_fractions), table_path(folder, "refused_batches"))
         sound = lookup_join(readings, refused.select(batch), batch, spread_by=["udi"], how="left_anti")
-        tables = {table: conform(sound, table) for table in STORE_TABLES}
+        tables = {
+            table: sound.select(*column_names(table)) if keep_fractions else conform(sound, table)
+            for table in STORE_TABLES
+        }
         store = Store(write_tables(spark, tables, folder).get)
         violated = key_audit(store).where(F.col("violations") > 0).collect()
         if violated:

@@ -31,19 +31,25 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = READING_COLUMNS) ->
 
 
 def approx_distinct_profile(
-    raw: DataFrame, columns: Sequence[str] = READING_COLUMNS, standard_error: float = 0.01
+    raw: DataFrame, columns: Sequence[str] = READING_COLUMNS, register_bits: int = 14
 ) -> DataFrame:
-    """Per column: exact row and null counts and an estimate of its distinct values. Only sketches are shuffled."""
-    profile = (
-        _cells(raw, columns)
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull("cell")).alias("null_count"),
-            F.approx_count_distinct("cell", standard_error).alias("distinct_estimate"),
-        )
+    """Per column: exact row and null counts and an estimate of its distinct values. Only sketches are shuffled.
+
+    The standard error is 1.04 / sqrt(2 ** ``register_bits``), by default 0.8%.
+    """
+    # A sketch would skip empty text, but not its hash.
+    hashes = [F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns]
+    totals = raw.agg(
+        F.count("*").alias("rows"),
+        F.array(*map(F.count, columns)).alias("present"),
+        F.array(*(F.hll_sketch_agg(hashed, register_bits) for hashed in hashes)).alias("sketches"),
     )
-    return one_row_each(profile, "column_name", columns, ["row_count", "null_count", "distinct_estimate"])
+    # A sketch that was never merged would estimate from the order of its updates as well.
+    estimates = F.transform("sketches", lambda sketch: F.hll_sketch_estimate(F.hll_union(sketch, sketch)))
+    rows = F.col("rows")
+    lines = [(name, rows, rows - F.col("present")[at], F.col("estimates")[at]) for at, name in enumerate(columns)]
+    fields = ["column_name", "row_count", "null_count", "distinct_estimate"]
+    return totals.withColumn("estimates", estimates).select(as_rows(fields, lines))
 
 
 def bad_cells(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from millwright.columns import LABELS, MEASUREMENTS, MODE_FLAGS, TARGET
 from millwright.functions.numbers import finite, is_finite, percent
 from millwright.operators.running import running_aggregates, with_range_bucket
 from millwright.operators.store import Store
+from millwright.sources.storage import materialize
 
 # Band name -> exclusive upper bound; the last band is open.
 WEAR_BANDS = {"0-49": 50, "50-99": 100, "100-149": 150, "150-199": 200, "200+": None}
@@ -97,7 +98,7 @@ def cumulative_failure_rate(store: Store, first: int | None = None) -> DataFrame
         # A running total depends on earlier rows only, so the later ones need not be accumulated.
         rows = rows.orderBy("udi").limit(first)
     running = running_aggregates(
-        with_range_bucket(rows, F.col("udi"), like=store.observations),
+        with_range_bucket(materialize(rows), F.col("udi")),
         by=["product_type"],
         order_by=["udi"],
         values={"cumulative_failures": F.col(TARGET), "cumulative_observations": F.lit(1)},

@@ -22,16 +22,15 @@ _BUCKETS_PER_TASK = 4
 _CARRIED = "_carried"
 
 
-def with_range_bucket(rows: DataFrame, position: Column, like: DataFrame | None = None) -> DataFrame:
+def with_range_bucket(rows: DataFrame, position: Column) -> DataFrame:
     """Add a bucket number that never falls as ``position`` rises, with about equally full buckets.
 
-    The edges come from one pass over ``like``, by default ``rows``. They only affect balance, not results.
+    The edges come from one pass over ``rows``. They only affect balance, not results.
     """
     buckets = _BUCKETS_PER_TASK * shuffle_width(rows.sparkSession)
     position = position.cast("double") + 0.0
     shares = [number / buckets for number in range(1, buckets)]
-    positions = (rows if like is None else like).select(position.alias("_position"))
-    edges = positions.approxQuantile("_position", shares, 0.25 / buckets)
+    edges = rows.select(position.alias("_position")).approxQuantile("_position", shares, 0.25 / buckets)
     splits = sorted({-math.inf, 0.0, *edges, math.inf})
     bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_range")
     bucketed = bucketizer.transform(rows.withColumn("_position", position))

@@ -12,7 +12,7 @@ from millwright.functions.numbers import finite, sum_or_zero
 from millwright.functions.rules import in_range, labels_agree, largest_flag, not_met, prefix_matches
 from millwright.operators.joins import lookup_join
 from millwright.operators.layout import as_rows, union_all
-from millwright.sources.storage import materialize
+from millwright.sources.storage import stage_table
 
 DETAILS_VIEW = "failure_observation_details"
 
@@ -65,7 +65,7 @@ class Store:
     def with_shared_join(self) -> "Store":
         """This store with ``labelled`` computed once, for jobs that use it many times."""
         shared = copy(self)
-        shared.labelled = materialize(self.labelled)
+        shared.labelled = stage_table(self.labelled, "labelled-observations")
         return shared
 
     def join_products(self, observations: DataFrame, how: str = "inner") -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.columns import LINE_KEY, READING_COLUMNS
+from millwright.jobs import quality
 from millwright.jobs.ingest import ingest_uploads
-from millwright.jobs.quality import assess_deliveries, quarantine_lines
+from millwright.jobs.upload_reports import report_on_uploads
 from millwright.operators import cleaning, profiling, validation
 from millwright.operators.layout import spread
 from millwright.sources import csv_uploads
 from millwright.sources.csv_tables import read_processed_csv, write_processed_csv
-from millwright.sources.storage import materialize, scratch_folder
+from millwright.sources.storage import materialize, scratch_folder, stage_table
 from millwright.sources.tables import read_table
 from millwright.sources.versions import VersionedFolder
 
@@ -24,6 +25,11 @@ def upload_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_uploads(read_table(spark, data_dir, "csv_exports"), output=None).findings
 
 
+def uploads_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the valid uploads into a new store, run all reports, and rank its product types by failure rate."""
+    return report_on_uploads(read_table(spark, data_dir, "csv_exports"), scratch_folder(spark, "uploads"))["ranking"]
+
+
 def parse_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all usable uploads as text cells. The other files are reported in a table of their own."""
     split = materialize(csv_uploads.split_files(read_table(spark, data_dir, "csv_exports")))
@@ -39,12 +45,12 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile, clean and validate every delivery, and say whether it is fit to hand over."""
-    return assess_deliveries(_raw_lines(spark, data_dir), scratch_folder(spark, "quality"))["summary"]
+    return quality.assess_deliveries(_raw_lines(spark, data_dir), scratch_folder(spark, "quality"))["summary"]
 
 
 def delivery_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every error and warning of every delivery."""
-    return assess_deliveries(_raw_lines(spark, data_dir), scratch_folder(spark, "quality"))["findings"]
+    return quality.delivery_findings(_raw_lines(spark, data_dir))
 
 
 def processed_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +68,13 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check over the cleaned readings, with one overall verdict."""
-    readings = materialize(cleaning.clean_readings(_raw_lines(spark, data_dir), allow_empty=True))
+    readings = stage_table(cleaning.clean_readings(_raw_lines(spark, data_dir), allow_empty=True), "cleaned-readings")
     return validation.check_report(validation.validate(readings, compare_rows=False))
 
 
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the invalid lines to a quarantine table, and list them with their reasons."""
-    return quarantine_lines(_raw_lines(spark, data_dir), scratch_folder(spark, "quarantine")).drop("raw_cells")
+    return quality.quarantine_lines(_raw_lines(spark, data_dir), scratch_folder(spark, "quarantine")).drop("raw_cells")
 
 
 def duplicate_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +88,11 @@ def bad_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.bad_cell_summary(spread(_raw_lines(spark, data_dir), *LINE_KEY))
 
 
+def bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric cell that is missing, unreadable or out of range, with its line, however many there are."""
+    return profiling.bad_cells(spread(_raw_lines(spark, data_dir), *LINE_KEY))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells, distinct values and the commonest value of each raw column."""
     return profiling.column_profile(_raw_lines(spark, data_dir))

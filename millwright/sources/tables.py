@@ -52,6 +52,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_checked_path(spark, data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the declared columns of a table in the types that its files have."""
+    return spark.read.parquet(_checked_path(spark, data_dir, name)).select(*column_names(name))
+
+
+def column_names(name: str) -> list[str]:
+    """The columns of a standard table."""
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
     """Read a table as a stream that also picks up the files added to its folder later."""
     # The file source takes a plain path for a folder; as a pattern it may name a single file as well.
@@ -69,6 +79,6 @@ def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
     path = table_path(data_dir, name)
     require_path(spark, path, f"Table {name}")
     if any(not entry.startswith(("_", ".")) for entry in iter_names(spark, path)):
-        required = [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in _OPTIONAL]
+        required = [column for column in column_names(name) if column not in _OPTIONAL]
         require_columns(spark.read.parquet(path), required, f"Table {name}")
     return path

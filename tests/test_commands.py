@@ -38,3 +38,8 @@ def test_models_trained_with_their_full_recipes_can_be_compared(spark, tmp_path,
 @pytest.mark.parametrize("stream", ["score", "answer"])
 def test_a_stream_without_its_model_or_index_does_not_start(spark, odd_dir, tmp_path, stream):
     assert main(["stream", stream, "--input", odd_dir, "--output", str(tmp_path)]) == COULD_NOT_RUN
+
+
+def test_a_spark_failure_is_not_reported_as_failed_validation(spark, tmp_path):
+    (tmp_path / "broken.parquet").write_text("This file is deliberately not Parquet.")
+    assert main(["quality", "--input", f"{tmp_path}/broken.parquet", "--output", f"{tmp_path}/out"]) == COULD_NOT_RUN

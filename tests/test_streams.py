@@ -1,17 +1,20 @@
 """Streams give the same result across batch boundaries, late repeats and restarts."""
 
+from contextlib import contextmanager
+
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millwright.assistant.index import build_index
 from millwright.assistant.retrieval import retrieve_passages
-from millwright.cli import main
+from millwright.cli import COULD_NOT_RUN, main
 from millwright.columns import TARGET
 from millwright.models.artifacts import Artifact, publish_artifact
 from millwright.plans import assistant_sql, exploration, modelling, streams_sql
+from millwright.sources import versions
 from millwright.sources.tables import read_table, stream_table
 from millwright.sources.versions import VersionedFolder
+from millwright.streaming import runner
 from millwright.streaming.assistant import read_growing_index, start_indexing
 from millwright.streaming.runner import read_batches
 from millwright.streaming.scoring import start_scoring
@@ -29,21 +32,24 @@ class Feed:
         frame = table(self.spark, name, rows) if isinstance(rows, list) else rows
         frame.coalesce(1).write.mode("append").parquet(f"{self.input}/{name}.parquet")
 
-    def run(self, stream, *options):
-        assert main(["stream", stream, "--input", self.input, "--output", self.output, *options]) == 0
+    def run(self, stream, *options, status=0):
+        assert main(["stream", stream, "--input", self.input, "--output", self.output, *options]) == status
 
     def crash(self, stream, after_publishing):
-        """Stop the stream in the middle of a batch, just before or just after that batch is published."""
-        publish = VersionedFolder.publish
+        """Stop the stream once a batch is written, just before or just after that batch is published."""
+        publishing = VersionedFolder.publishing
 
+        @contextmanager
         def fail(*arguments):
-            if after_publishing:
-                publish(*arguments)
+            with publishing(*arguments) as folder:
+                yield folder
+                if not after_publishing:
+                    raise InterruptedError
             raise InterruptedError
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(VersionedFolder, "publish", fail)
-            self.run(stream)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(VersionedFolder, "publishing", fail)
+            self.run(stream, status=COULD_NOT_RUN)
 
     def current(self, name):
         return VersionedFolder(self.spark, self.output).read(name).collect()
@@ -67,6 +73,26 @@ def test_cleaning_resumes_without_losing_or_doubling_rows(spark, feed):
     assert_same_rows(set_aside.collect(), [(9, "NA", ["missing:torque_nm"])])
 
 
+def test_many_batches_are_compacted_and_never_listed(spark, tmp_path, monkeypatch):
+    def tables_of(batch):
+        counts = batch.rows.groupBy((F.col("id") % 2).alias("parity")).count()
+        return batch.append(numbers=batch.rows) | {"totals": batch.add_to_totals(counts, "totals", "parity")}
+
+    monkeypatch.setattr(runner, "COMPACTION_FAN_IN", 3)
+    monkeypatch.setattr(versions, "iter_names", None)
+    for number in [*range(9), *range(8, 14)]:
+        runner.commit_batch(spark.range(number, number + 1, numPartitions=1), number, str(tmp_path), tables_of)
+    (numbers,) = read_batches(spark, str(tmp_path), "numbers")
+    assert sorted(row.id for row in numbers.collect()) == list(range(14))
+    # Batches 0 to 8, 9 to 11, 12 and 13.
+    assert len(numbers.inputFiles()) == 4
+    assert dict(VersionedFolder(spark, str(tmp_path)).read("totals").collect()) == {0: 7, 1: 7}
+
+    monkeypatch.setattr(runner, "COMPACTION_BYTES", 1)
+    runner.commit_batch(spark.range(14, 15, numPartitions=1), 14, str(tmp_path), tables_of)
+    assert len(read_batches(spark, str(tmp_path), "numbers")[0].inputFiles()) == 5
+
+
 def test_late_lines_update_their_day(feed):
     feed.add("raw_readings", [raw_line(1), raw_line(2, exported_at=moment(30), udi="x")])
     feed.run("daily-quality")
@@ -111,7 +137,7 @@ def test_a_repeated_message_is_answered_once(spark, feed, tmp_path):
     manuals = table(spark, "manual_files", [{"file_name": "heat.md", "file_text": "HDF is a heat failure."}])
     messages = [{"message_id": 1, "message_text": "hi"}, {"message_id": 2, "message_text": "What is HDF?"}]
     build_index(manuals, table(spark, "stop_words", []), str(tmp_path / "index"))
-    for arrived in (messages[:1], messages):
+    for arrived in (messages[:1], messages * 3):
         feed.add("chat_messages", arrived)
         feed.run("answer", "--using", str(tmp_path / "index"))
     (answers,) = read_batches(spark, feed.output, "answers")
