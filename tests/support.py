@@ -5,6 +5,8 @@ import os
 from datetime import UTC, datetime
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from millwright.columns import CSV_HEADERS, READING_COLUMNS
@@ -47,6 +49,14 @@ def table(spark, name: str, rows: list[dict]) -> DataFrame:
     return small_frame(spark, [[row.get(column) for column in columns] for row in rows], SCHEMAS[name])
 
 
+def write_tables(folder, **tables: list[dict]) -> str:
+    """Write standard tables from a few rows each, and return their folder."""
+    for name, rows in tables.items():
+        schema = pq.read_schema(f"{data_dir('sf0.001')}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def by_key(rows: DataFrame, *key: str) -> dict:
     """The rows by their key, which must be unique."""
     collected = rows.collect()
