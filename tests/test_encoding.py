@@ -38,7 +38,7 @@ def test_a_saved_encoding_fills_gaps_and_ignores_unknown_categories(spark, tmp_p
 
 
 def test_a_classifier_learns_from_any_text_feature(spark):
-    rows = spark.range(90).selectExpr("id AS udi", "int(id % 3 = 1) AS label", "string(id % 3) AS shift", "id % 7 AS age")
+    rows = spark.range(90).selectExpr("id udi", "int(id % 3 = 1) label", "string(id % 3) shift", "id % 7 age")
     (everything,) = training_sets(rows, ["shift", "age"], [F.lit(True)])
     assert list(everything.preparation.encoded_columns) == ["z_age", "shift=0", "shift=1", "shift=2"]
     assert fit_classifier(Candidate("decision_tree"), everything).score(rows).where("round(score) != label").isEmpty()

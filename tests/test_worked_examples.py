@@ -140,7 +140,11 @@ EXPECTED_PARTS = {
     "bad_cell_values": ("valid_cells < 4", [("torque_nm", 1, 1, 1, 1, [-2.0])]),
     "bad_cells": (
         "true",
-        [(1, 1, "torque_nm", "invalid", -2.0), (1, 2, "torque_nm", "missing", None), (1, 3, "torque_nm", "unreadable", None)],
+        [
+            (1, 1, "torque_nm", "invalid", -2.0),
+            (1, 2, "torque_nm", "missing", None),
+            (1, 3, "torque_nm", "unreadable", None),
+        ],
     ),
     "box_statistics": ("measurement = 'torque_nm'", [("torque_nm", 0, 5, 20.0, 30.0, 40.0, 10.0, 40.0, 0, 1)]),
     "monitor_input_drift": (
