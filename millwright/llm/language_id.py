@@ -82,8 +82,8 @@ def fit_language_model(
             used = np.flatnonzero(own).astype(np.int32)
             yield pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "count": own[used]})
 
-    totals = labelled.where(F.col("text").rlike(_LETTER)).mapInArrow(count_ngrams, "lang string, bucket int, count long")
-    totals = totals.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
+    parts = labelled.where(F.col("text").rlike(_LETTER)).mapInArrow(count_ngrams, "lang string, bucket int, count long")
+    totals = parts.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
     languages = totals["lang"].unique().sort()
     counts = np.zeros((len(languages), hasher.width))
     counts[pc.index_in(totals["lang"], languages).to_numpy(), totals["bucket"].to_numpy()] = totals["count"].to_numpy()

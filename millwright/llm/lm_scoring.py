@@ -60,7 +60,8 @@ def score_documents(documents: DataFrame, learn_from: Column | None = None, reci
     encoded = encode_texts(texts, vocabulary)
     weights = _train(encoded.where(learn_from), vocabulary, recipe)
 
-    parts = union_all([_score_symbols(encoded, vocabulary, recipe.shape, weights), rare_word_counts(encoded, vocabulary)])
+    scored = _score_symbols(encoded, vocabulary, recipe.shape, weights)
+    parts = union_all([scored, rare_word_counts(encoded, vocabulary)])
     totals = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
     log_total = math.log10(vocabulary.tokens + vocabulary.distinct_tokens + 1)
     return totals.select(
@@ -105,7 +106,7 @@ def _train_round(dealt: DataFrame, shape: NetworkShape, weights: np.ndarray, lea
 
 
 def _score_symbols(encoded: DataFrame, vocabulary: Vocabulary, shape: NetworkShape, weights: np.ndarray) -> DataFrame:
-    """Add ``log_unit_share``, the sum of log10(P(symbol | history) / mass); a word's own count plus one completes it."""
+    """Add ``log_unit_share``, the sum of log10(P(symbol | history) / mass); each word adds log10(count + 1)."""
     shared = encoded.sparkSession.sparkContext.broadcast(weights)
     log_masses = np.log10(vocabulary.masses)
 

@@ -47,7 +47,8 @@ def test_indexed_wildcard_rules_equal_trying_every_rule(spark, no_broadcast):
     rules += [("a.*.org", None, "block"), ("com", "/ad", "block")]
     ignored = [(None, "/", "block"), ("", "/", "block"), ("net", "/", None), ("net", "/", "maybe")]
     urls = list(product(hosts, paths))
-    pages = small_frame(spark, enumerate(f"https://{host}{path}?q=/ad" for host, path in urls), "page_id long, url string")
+    addresses = [f"https://{host}{path}?q=/ad" for host, path in urls]
+    pages = small_frame(spark, enumerate(addresses), "page_id long, url string")
     judged = by_key(judge_urls(pages, small_frame(spark, rules + ignored, RULE_SCHEMA), "block"), "page_id")
     for page_id, (host, path) in enumerate(urls):
         fitting = [
@@ -61,8 +62,8 @@ def test_indexed_wildcard_rules_equal_trying_every_rule(spark, no_broadcast):
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     tokens = small_frame(spark, enumerate(["com"] * 3 + ["shop"] * 2 + ["en"] + [""] * 3), "page_id long, token string")
-    rules = small_frame(spark, [("shop.com", "/en/7", "block"), ("shop.com", "/en", "block"), ("*", "/", "allow")], RULE_SCHEMA)
-    filed = dict(index_rules(rules, tokens).select("rule", "token").collect())
+    rules = [("shop.com", "/en/7", "block"), ("shop.com", "/en", "block"), ("*", "/", "allow")]
+    filed = dict(index_rules(small_frame(spark, rules, RULE_SCHEMA), tokens).select("rule", "token").collect())
     assert filed == {"shop.com/en/7": "en", "shop.com/en": "shop", "*/": ""}
 
 
@@ -89,7 +90,8 @@ def test_incremental_entropy_equals_recounting_every_window(spark):
 def test_entropy_adds_random_strings_unless_they_are_allowed(spark):
     # These keys are made up for the test.
     token, digest = "Zq8Lr2Xv9Tb4Nc7Kd1Wm5Hy3Gs6Pj0Fa", "9F3A7C1E5B8D2046FA91C7E3"
-    harmless = [f"EXAMPLE{token}", "3f2b8c1e-9d4a-4e7f-b6c5-0a1d2e3f4b5c", "thequickbrownfoxjumpsoverlazydogs", "Ab" * 40]
+    harmless = [f"EXAMPLE{token}", "3f2b8c1e-9d4a-4e7f-b6c5-0a1d2e3f4b5c", "thequickbrownfoxjumpsoverlazydogs"]
+    harmless.append("Ab" * 40)
     texts = [f"é😀 {token}.", f"{'Q' * 300}{token}", digest, f"token=example{token}", *harmless]
     findings = dict(scan_secrets(documents(spark, texts)).collect())
     assert [findings[number] for number in range(len(texts))] == [

@@ -108,7 +108,8 @@ def test_many_cells_still_find_pairs_just_above_the_threshold(spark):
     bases, sideways = np.linalg.qr(generator.normal(size=(2000, 64, 2)))[0].transpose(2, 0, 1)
     cosines = np.where(np.arange(2000) < 1500, 0.951, 0.949)[:, None]
     vectors = np.vstack([bases, cosines * bases + np.sqrt(1 - cosines**2) * sideways])
-    groups = by_key(embedding_groups(vector_frame(spark, vectors.tolist()), index=CellIndex(rows_per_cell=16)), "vec_id")
+    frame = vector_frame(spark, vectors.tolist())
+    groups = by_key(embedding_groups(frame, index=CellIndex(rows_per_cell=16)), "vec_id")
     found, true = np.array([groups[vec_id].n_links for vec_id in range(4000)]), cosine_links(vectors).sum(axis=1)
     assert (found <= true).all()
     assert found.sum() / true.sum() >= 0.97

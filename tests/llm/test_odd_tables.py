@@ -79,7 +79,8 @@ def test_the_greatest_text_of_an_id_stays(odd_rows):
 def test_operators_give_one_row_per_id_despite_clashing_columns(odd_rows):
     results = collect_all(OPERATORS, odd_rows)
     assert [row.lang_pred for row in results.pop("languages")] == ["en"] * 5 + ["und", "en"]
-    assert {name: sorted(row[0] for row in rows) for name, rows in results.items()} == dict.fromkeys(results, [1, 2, 3, 4])
+    ids = {name: sorted(row[0] for row in rows) for name, rows in results.items()}
+    assert ids == dict.fromkeys(results, [1, 2, 3, 4])
     assert all((row.key, row.n_lines, row.dropped_lines) == ({"key": 1}, 1, []) for row in results["lines"])
     assert sorted(row.n_words for row in results["passages"]) == [0, 1, 1, 3]
 
