@@ -19,6 +19,7 @@ from millwright.llm.corpus import document_texts, one_row_per_id
 from millwright.llm.recurrent import NetworkShape, log_likelihoods, train_on_stream
 from millwright.llm.vocabulary import SYMBOL_TYPE, Vocabulary, count_vocabulary, encode_texts, rare_word_counts
 from millwright.operators.layout import union_all
+from millwright.session import shuffle_width
 
 _SCORED_BYTES = 4 * 2**20
 # Weights are summed as whole numbers of this unit, which gives the same average in any order.
@@ -78,6 +79,7 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, recipe: Recipe) -> np.nda
     weights = recipe.shape.initial_weights(vocabulary.masses, recipe.seed)
     shards = math.ceil(vocabulary.tokens / recipe.rounds_per_epoch / recipe.shard_tokens)
     rounds = recipe.epochs * recipe.rounds_per_epoch if shards else 0
+    tasks = min(shards, shuffle_width(encoded.sparkSession))
     for number in range(rounds):
         epoch, turn = divmod(number, recipe.rounds_per_epoch)
         draw = F.xxhash64(F.lit(recipe.seed + epoch), "doc_id")
@@ -85,7 +87,7 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, recipe: Recipe) -> np.nda
             F.pmod(F.xxhash64(draw), shards).cast("int").alias("shard"), draw.alias("draw"), "symbols"
         )
         rate = recipe.learning_rate * (1 - number / rounds)
-        weights = _train_round(dealt.repartitionById(shards, "shard"), recipe.shape, weights, rate)
+        weights = _train_round(dealt.repartitionById(tasks, "shard"), recipe.shape, weights, rate)
     return weights
 
 

@@ -50,7 +50,8 @@ class EntropyDetector:
 
     def accepts(self, match: Column) -> Column:
         allowed = match.rlike("|".join(f"(?:{entry})" for entry in self.allow_list) or "(?!)")
-        return F.when(allowed, False).otherwise(peak_entropy(match, self.alphabet, self.window) >= self.min_bits)
+        peak = peak_entropy(match, self.alphabet, self.window, enough_bits=self.min_bits)
+        return F.when(allowed, False).otherwise(peak >= self.min_bits)
 
 
 # Assigned passwords and tokens, access key ids, and long lower-case hexadecimal strings.
@@ -100,11 +101,12 @@ def scan_secrets(
     return placed.groupBy("doc_id").agg(findings.alias("findings"))
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(candidate: Column, alphabet: str, window: int, enough_bits: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters; null for a shorter string.
 
     A window's entropy is log2(window) - mass / window, where mass sums count * log2(count) over its characters.
-    A slide changes two counts, so the mass is updated from those two and never counted afresh.
+    A slide changes two counts, so the mass is updated from those two and never counted afresh. The first window
+    that reaches ``enough_bits`` ends the counting.
     """
     masses = [count * math.log2(max(count, 1)) for count in range(window + 1)]
     gains = F.lit([more - less for less, more in zip(masses, masses[1:])])
@@ -123,7 +125,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
             state.counts,
             lambda count, code: count + (code == step.enters).cast("int") - (code == step.leaves).cast("int"),
         )
-        return as_state(counts, state.mass - lost + gained, F.least(state.least, F.when(was_full, state.mass)))
+        moved = as_state(counts, state.mass - lost + gained, F.least(state.least, F.when(was_full, state.mass)))
+        return F.when(state.least <= (math.log2(window) - enough_bits) * window, state).otherwise(moved)
 
     empty = as_state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(math.inf))
     least_mass = F.aggregate(slides, empty, slide, lambda state: F.least(state.least, state.mass))
