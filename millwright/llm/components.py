@@ -1,4 +1,4 @@
-"""Connected components: within one tile by a small forest, and across the corpus by rounds of Spark joins."""
+"""Connected components: within one tile by a small forest, and across the corpus by repeated Spark joins."""
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,9 +11,9 @@ from millwright.sources.storage import stage_table
 def connected_components(links: DataFrame) -> DataFrame:
     """Give ``node`` and ``component_id``, the smallest reachable id, for the links between ``node`` and ``other``.
 
-    The smallest node of a component has no row. In each round every node hooks onto its smallest neighbour
+    The smallest node of a component has no row. In each pass every node hooks onto its smallest neighbour
     and skips ahead to that one's, while its other links move to the two neighbours (Liu and Tarjan, 2019).
-    Long chains halve per round, the links never multiply, and hubs are salted in the joins.
+    Long chains halve per pass, the links never multiply, and hubs are salted in the joins.
     """
     edges = _staged_edges(links.withColumn("moved", F.lit(True)))
     while not edges.where("moved").isEmpty():

@@ -1,6 +1,6 @@
 """Scoring documents with a gated recurrent language model that is trained on the corpus itself.
 
-Every training token is counted and trained on. The documents are hashed into rounds, and those of a round into
+Every training token is counted and trained on. The documents are hashed into phases, and those of a phase into
 shards of a fixed size; each shard runs truncated backpropagation from the same weights, and Spark averages the
 results. The layout follows from the data and the recipe alone, never from the cluster.
 """
@@ -28,14 +28,14 @@ _UNIT = 2.0**-24
 
 @dataclass(frozen=True)
 class Recipe:
-    """How the model is trained. The learning rate falls evenly over all rounds of all epochs.
+    """How the model is trained. The learning rate falls evenly over all phases of all epochs.
 
     Counts of up to ``max_common_words`` words are broadcast, and those of all other words are joined.
     """
 
     shape: NetworkShape = NetworkShape()
     epochs: int = 1
-    rounds_per_epoch: int = 4
+    phases_per_epoch: int = 4
     shard_tokens: int = 2**20
     learning_rate: float = 0.04
     max_common_words: int = 2**18
@@ -77,21 +77,21 @@ def score_documents(documents: DataFrame, learn_from: Column | None = None, reci
 
 def _train(encoded: DataFrame, vocabulary: Vocabulary, recipe: Recipe) -> np.ndarray:
     weights = recipe.shape.initial_weights(vocabulary.masses, recipe.seed)
-    shards = math.ceil(vocabulary.tokens / recipe.rounds_per_epoch / recipe.shard_tokens)
-    rounds = recipe.epochs * recipe.rounds_per_epoch if shards else 0
+    shards = math.ceil(vocabulary.tokens / recipe.phases_per_epoch / recipe.shard_tokens)
+    phases = recipe.epochs * recipe.phases_per_epoch if shards else 0
     tasks = min(shards, shuffle_width(encoded.sparkSession))
-    for number in range(rounds):
-        epoch, turn = divmod(number, recipe.rounds_per_epoch)
+    for number in range(phases):
+        epoch, turn = divmod(number, recipe.phases_per_epoch)
         draw = F.xxhash64(F.lit(recipe.seed + epoch), "doc_id")
-        dealt = encoded.where(F.pmod(draw, recipe.rounds_per_epoch) == turn).select(
+        dealt = encoded.where(F.pmod(draw, recipe.phases_per_epoch) == turn).select(
             F.pmod(F.xxhash64(draw), shards).cast("int").alias("shard"), draw.alias("draw"), "symbols"
         )
-        rate = recipe.learning_rate * (1 - number / rounds)
-        weights = _train_round(dealt.repartitionById(tasks, "shard"), recipe.shape, weights, rate)
+        rate = recipe.learning_rate * (1 - number / phases)
+        weights = _train_phase(dealt.repartitionById(tasks, "shard"), recipe.shape, weights, rate)
     return weights
 
 
-def _train_round(dealt: DataFrame, shape: NetworkShape, weights: np.ndarray, learning_rate: float) -> np.ndarray:
+def _train_phase(dealt: DataFrame, shape: NetworkShape, weights: np.ndarray, learning_rate: float) -> np.ndarray:
     """The mean of the weights that the shards reach."""
     shared = dealt.sparkSession.sparkContext.broadcast(weights)
 
