@@ -28,7 +28,8 @@ def apply_edits(documents: DataFrame, edits: DataFrame, column: str, cut: Callab
         kept = (cut(text.as_py(), own.as_py()) if own.is_valid else None for text, own in zip(texts, cuts))
         return pa.array(kept, pa.string())
 
-    edited = documents.where(may_be_edited(id_hash)).join(edits, "doc_id", "left")
+    # Edits grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    edited = documents.where(may_be_edited(id_hash)).join(edits.hint("shuffle_hash"), "doc_id", "left")
     edited = edited.withColumn("text", F.coalesce(cut_texts(readable_text(), column), "text"))
     untouched = documents.where(~may_be_edited(id_hash))
     return union_all([untouched, edited]).withColumn(column, F.coalesce(column, F.array()))
