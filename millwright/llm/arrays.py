@@ -35,6 +35,12 @@ def raw_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return (data[offsets[0] : offsets[-1]].to_pybytes() if data else b""), offsets - offsets[0]
 
 
+def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, end to end. ``starts`` and ``stops`` are places in ``data``."""

@@ -2,20 +2,22 @@
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from millwright.llm.arrays import Words, expand_runs, offsets_of, raw_bytes, text_slices
+from millwright.llm.arrays import Words, as_binary, expand_runs, offsets_of, raw_bytes, text_slices
 from millwright.llm.corpus import document_texts, one_row_per_id
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 2**19
-_CACHED_WORD_LENGTH = 32
+_SLICE_BYTES = 4 * 2**20
+_CACHE_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 256
 
 
@@ -46,22 +48,20 @@ def token_pieces(
 
     def cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, cache = shared.value
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             texts = batch["text"]
             ids, offsets = _encode_words(texts, encoder, cache) if by_word else _encode_texts(texts, encoder)
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             rows, pieces = expand_runs(-(-sizes // max_tokens))
             starts = pieces * max_tokens
             lengths = np.minimum(sizes[rows] - starts, max_tokens)
-            bounds = pa.py_buffer(offsets_of(lengths * ID_TYPE.itemsize))
-            contents = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, bounds, pa.py_buffer(ids)])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "piece": pieces.astype(np.int32),
                     "start": starts,
                     "length": lengths,
-                    "ids": contents.cast(pa.binary()),
+                    "ids": as_binary(ids, offsets_of(lengths)).cast(pa.binary()),
                 }
             )
 
@@ -75,24 +75,26 @@ def _encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np
     return np.fromiter(chain.from_iterable(encoded), ID_TYPE), offsets_of(np.fromiter(map(len, encoded), np.int64))
 
 
-def _encode_words(texts: pa.Array, tokenizer: Tokenizer, cache: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _encode_words(texts: pa.Array, tokenizer: Tokenizer, cache: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     """The same as ``_encode_texts``, asking the tokenizer only for the words that ``cache`` lacks."""
     words = Words.of(texts)
-    coded = words.strings.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    encoded = list(map(cache.get, distinct))
-    for places in batched([place for place, ids in enumerate(encoded) if ids is None], _WORDS_PER_CALL):
-        new_words = [distinct[place] for place in places]
-        encoding = tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))
-        for place, word, (start, stop) in zip(places, new_words, pairwise(bounds.tolist())):
-            encoded[place] = data[start:stop]
-            if len(word) <= _CACHED_WORD_LENGTH:
-                cache[word] = encoded[place]
-    if len(cache) > _CACHED_WORDS:
-        # Frequent words were met first, so the newest entries make room.
-        for _ in range(len(cache) - 3 * _CACHED_WORDS // 4):
-            cache.popitem()
-    data, offsets = raw_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
+    known, known_ids = cache.get("words", words.strings[:0]), cache.get("ids", pa.array([], pa.large_binary()))
+    coded = pa.concat_arrays([known, words.strings]).dictionary_encode()
+    new_words = batched(coded.dictionary[len(known) :].to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+    ids = pa.concat_arrays([known_ids, *(_ids_per_word(some, tokenizer) for some in new_words)])
+
+    # Frequent words were met first, so in a full cache the newest quarter makes room.
+    sizes = offsets_of(pc.add(pc.binary_length(coded.dictionary), pc.binary_length(ids)).to_numpy())
+    kept = len(ids) if sizes[-1] <= _CACHE_BYTES else np.searchsorted(sizes, 0.75 * _CACHE_BYTES) - 1
+    cache.update(words=coded.dictionary[:kept], ids=ids[:kept])
+
+    data, offsets = raw_bytes(ids.take(coded.indices[len(known) :]))
     return np.frombuffer(data, ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize
+
+
+def _ids_per_word(words: tuple[str, ...], tokenizer: Tokenizer) -> pa.Array:
+    """Encode words as one text, which is the cheapest call, and tell their ids apart by where each token ends."""
+    encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    token_ends = np.fromiter(map(itemgetter(1), encoding.offsets), np.int64)
+    word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+    return as_binary(np.array(encoding.ids, ID_TYPE), np.searchsorted(token_ends, word_starts, "right"))

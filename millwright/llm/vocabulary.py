@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.arrays import Words, lists_by_row, raw_bytes, text_slices
+from millwright.llm.arrays import Words, as_binary, lists_by_row, offsets_of, raw_bytes, text_slices
 from millwright.llm.recurrent import END
 from millwright.operators.joins import lookup_join
 from millwright.sources.storage import stage_table
@@ -88,7 +88,7 @@ def count_vocabulary(texts: DataFrame, symbols: int, max_common_words: int) -> V
 def encode_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """A stored table of each document's ``symbols``, with the counts of its common words and its ``rare_words``.
 
-    ``n_known`` counts the tokens seen in training and ``log_counts`` sums log10(count + 1), both without the rare words.
+    Leaving the rare words out, ``n_known`` counts the tokens seen in training and ``log_counts`` sums log10(count + 1).
     """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary.common)
     ending_symbols, ends = vocabulary.ending_symbols, vocabulary.documents
@@ -104,9 +104,7 @@ def encode_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             rows, rare = np.repeat(np.arange(len(batch)), words.counts), np.flatnonzero(entries == len(common))
             symbols, rare_words = common_symbols[entries], words.strings.take(rare)
             symbols[rare] = ending_symbols[_ending_groups(rare_words, len(ending_symbols))]
-            stream = pa.py_buffer(np.insert(symbols, words.offsets[1:], END))
-            bounds = pa.py_buffer(SYMBOL_TYPE.itemsize * (words.offsets + np.arange(len(batch) + 1)))
-            encoded = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, bounds, stream])
+            encoded = as_binary(np.insert(symbols, words.offsets[1:], END), offsets_of(words.counts + 1))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

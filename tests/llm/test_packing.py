@@ -7,10 +7,11 @@ from functools import cache
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from millwright.llm import queries
+from millwright.llm import queries, tokenizing
 from millwright.llm.bin_plan import best_fit_decreasing, plan_bins, reduce_by_dominance
 from millwright.llm.packing import assemble_sequences, pack_pieces
 from millwright.llm.tokenizing import token_pieces, tokenizer_path
@@ -67,6 +68,19 @@ def test_the_plan_stays_small_for_billions_of_pieces():
     assert [planned[length] for length in range(2049)] == counts.tolist()
 
 
+def test_encoding_word_by_word_gives_the_same_ids_for_any_characters(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 3000)
+    tokenizer, remembered = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER_FILE)), {}
+    generator = random.Random(0)
+    # Marks that compose or reorder, letters that change length in lower case, odd spaces and special tokens.
+    parts = [*"  \n\taeAE's7.<=", *"\u0301\u0323\u0338\u0344\u0130\u03a3\u212b\u0958\u1100\u1161\u11a8\ufb2c"]
+    parts += [*"\u00a0\u2000\u2028\x1c\x00\x85\U0001f600\U0001d160", "<|endoftext|>"]
+    for _ in range(60):
+        texts = pa.array("".join(generator.choices(parts, k=generator.randrange(80))) for _ in range(50))
+        by_word = tokenizing._encode_words(texts, tokenizer, remembered)
+        assert all(map(np.array_equal, by_word, tokenizing._encode_texts(texts, tokenizer)))
+
+
 def test_packed_pieces_are_the_tokenizers_and_fill_sequences_without_gaps(spark, corpus_dir, corpus_texts):
     tokenizer, expected = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER_FILE)), {}
     for doc_id, text in corpus_texts.items():
