@@ -54,7 +54,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the declared columns of a table in the types that its files have."""
-    return spark.read.parquet(_checked_path(spark, data_dir, name)).select(*column_names(name))
+    stored = spark.read.parquet(table_path(data_dir, name))
+    require_columns(stored, column_names(name), f"Table {name}")
+    return stored.select(*column_names(name))
 
 
 def column_names(name: str) -> list[str]:
