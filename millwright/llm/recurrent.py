@@ -7,7 +7,7 @@ cleared only where a document ends; gradients stop at the window's edge. Arrays
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -34,8 +34,8 @@ class NetworkShape:
         """The input, recurrent, class and within-class weights in a flat vector. Output weights end in their bias."""
         gates, features = 3 * self.hidden, self.hidden + 1
         shapes = (self.symbols, gates), (gates, self.hidden), (self.classes, features), (-1, self.class_size, features)
-        cuts = np.cumsum([rows * columns for rows, columns in shapes[:-1]])
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, cuts), shapes)]
+        cuts = [0, *accumulate(rows * columns for rows, columns in shapes[:-1]), len(flat)]
+        return [flat[start:stop].reshape(shape) for (start, stop), shape in zip(pairwise(cuts), shapes)]
 
     def initial_weights(self, masses: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict each symbol in proportion to its mass, whatever came before."""
@@ -59,79 +59,108 @@ class WindowPass:
     ):
         self.shape, self.weights, self.inputs = shape, weights, inputs
         self.state = self._run_cells(state)
-        self.log_probabilities = self._predict(targets.ravel()).reshape(targets.shape)
+        self.log_probabilities = self._predict(targets)
 
     def _run_cells(self, state: np.ndarray) -> np.ndarray:
+        """The loop works in place, because at this size making an array costs as much as filling it."""
         embedding, recurrent, _, _ = self.shape.views(self.weights)
-        hidden = self.shape.hidden
-        self.carried = (self.inputs != END).astype(state.dtype)
-        self.gates = np.ascontiguousarray(embedding[self.inputs].transpose(0, 2, 1))
+        hidden, (steps, lanes), half = self.shape.hidden, self.inputs.shape, np.array(0.5, state.dtype)
+        self.restarts = [row.nonzero()[0] for row in self.inputs == END]
+        self.gates = np.ascontiguousarray(embedding.take(self.inputs, axis=0).mT)
         self.recalled = np.empty_like(self.gates)
-        self.before, after = np.empty((2, len(self.inputs), *state.shape), state.dtype)
-        for step, (gates, recalled) in enumerate(zip(self.gates, self.recalled)):
-            before = np.multiply(state, self.carried[step], out=self.before[step])
-            np.matmul(recurrent, before, out=recalled)
-            gates[: 2 * hidden] = 0.5 + 0.5 * np.tanh(0.5 * (gates[: 2 * hidden] + recalled[: 2 * hidden]))
-            update, reset, candidate = gates.reshape(3, hidden, -1)
-            np.tanh(candidate + reset * recalled[2 * hidden :], out=candidate)
-            state = np.add(before, update * (candidate - before), out=after[step])
-        self.features = np.ones((self.inputs.size, hidden + 1), state.dtype)
-        self.features.reshape(*self.inputs.shape, -1)[:, :, :-1] = after.transpose(0, 2, 1)
-        return state
+        self.before = np.empty((steps + 1, hidden, lanes), state.dtype)
+        self.features = np.ones((steps, hidden + 1, lanes), state.dtype)
+        self.before[0] = state
+        for step, (gates, recalled, restart) in enumerate(zip(self.gates, self.recalled, self.restarts)):
+            before, after = self.before[step], self.before[step + 1]
+            if len(restart):
+                before[:, restart] = 0
+            np.dot(recurrent, before, out=recalled)
+            update_and_reset, candidate = gates[: 2 * hidden], gates[2 * hidden :]
+            update_and_reset += recalled[: 2 * hidden]
+            _logistic_in_place(update_and_reset, half)
+            candidate += update_and_reset[hidden:] * recalled[2 * hidden :]
+            np.subtract(np.tanh(candidate, out=candidate), before, out=after)
+            after *= update_and_reset[:hidden]
+            after += before
+            self.features[step, :-1] = after
+        return self.before[-1]
 
     def _predict(self, targets: np.ndarray) -> np.ndarray:
         """log P(class) + log P(symbol | class), where only the target's own class is evaluated."""
         _, _, by_class, within = self.shape.views(self.weights)
-        self.classes = targets // self.shape.class_size
-        self.order = np.argsort(self.classes, kind="stable")
-        self.members = targets[self.order] % self.shape.class_size
-        self.sorted_features = self.features.take(self.order, axis=0)
-        bounds = offsets_of(np.bincount(self.classes, minlength=self.shape.classes)).tolist()
+        classes = targets // self.shape.class_size
+        self.order = np.argsort(classes, axis=None, kind="stable")
+        members = (targets - classes * self.shape.class_size).take(self.order)
+        self.sorted_features = self.features.mT.reshape(targets.size, -1).take(self.order, axis=0)
+        bounds = offsets_of(np.bincount(classes.ravel(), minlength=self.shape.classes)).tolist()
         self.runs = [slice(start, stop) for start, stop in pairwise(bounds)]
-        self.class_shares = by_class @ self.features.T
-        self.member_shares = np.hstack([own @ self.sorted_features[run].T for own, run in zip(within, self.runs)])
-        log_probabilities = _softmax(self.class_shares, self.classes)
-        log_probabilities[self.order] += _softmax(self.member_shares, self.members)
+        member_logits = np.hstack([own.dot(self.sorted_features[run].T) for own, run in zip(within, self.runs)])
+        self.class_choice = _Softmax(by_class @ self.features, classes)
+        self.member_choice = _Softmax(member_logits[None], members[None])
+        log_probabilities = self.class_choice.log_probabilities.copy()
+        log_probabilities.ravel()[self.order] += self.member_choice.log_probabilities[0]
         return log_probabilities
 
     def gradient(self, target_weights: np.ndarray) -> np.ndarray:
         """The gradient of the weighted negative log-likelihood. It uses up the pass."""
         _, recurrent, by_class, within = self.shape.views(self.weights)
-        gradient = np.zeros_like(self.weights)
+        gradient = np.empty_like(self.weights)
         d_embedding, d_recurrent, d_by_class, d_within = self.shape.views(gradient)
-        hidden, target_weights, columns = self.shape.hidden, target_weights.ravel(), np.arange(self.inputs.size)
-
-        class_errors, member_errors = self.class_shares, self.member_shares
-        class_errors[self.classes, columns] -= 1
-        member_errors[self.members, columns] -= 1
-        class_errors *= target_weights
-        member_errors *= target_weights[self.order]
-        d_by_class[:] = class_errors @ self.features
+        hidden, (steps, lanes) = self.shape.hidden, self.inputs.shape
+
+        class_errors = self.class_choice.errors(target_weights)
+        (member_errors,) = self.member_choice.errors(target_weights.take(self.order)[None])
+        d_by_class[:] = (class_errors @ self.features.mT).sum(axis=0)
         d_within[:] = [member_errors[:, run] @ self.sorted_features[run] for run in self.runs]
-        d_features = np.empty_like(self.features)
-        d_features[self.order] = np.vstack([member_errors[:, run].T @ own for own, run in zip(within, self.runs)])
-        d_features += class_errors.T @ by_class
-        d_states = np.ascontiguousarray(d_features.reshape(*self.inputs.shape, -1)[:, :, :-1].transpose(0, 2, 1))
-
-        d_gates, d_state = np.empty((3, hidden, *self.inputs.shape), gradient.dtype), 0
-        for step in reversed(range(len(self.inputs))):
-            (update, reset, candidate), before = self.gates[step].reshape(3, hidden, -1), self.before[step]
-            d_state = d_state + d_states[step]
+        d_sorted = np.vstack([member_errors[:, run].T @ own[:, :-1] for own, run in zip(within, self.runs)])
+        unsorted = np.empty_like(self.order)
+        unsorted[self.order] = np.arange(len(unsorted))
+        d_states = by_class[:, :-1].T @ class_errors
+        d_states += d_sorted.take(unsorted, axis=0).reshape(steps, lanes, hidden).mT
+
+        # Each step's gates and recalled values are overwritten by the slopes at their inputs.
+        gates, recalled = (values.reshape(steps, 3, hidden, lanes) for values in (self.gates, self.recalled))
+        d_state = np.zeros_like(self.state)
+        for step in reversed(range(steps)):
+            update, reset, candidate = gates[step]
+            d_state += d_states[step]
             admitted = d_state * update
-            d_candidate = admitted * (1 - candidate * candidate)
-            d_recall = d_candidate * reset
-            d_update = admitted * (1 - update) * (candidate - before)
-            d_reset = d_recall * (1 - reset) * self.recalled[step, 2 * hidden :]
-            d_gates[0, :, step], d_gates[1, :, step], d_gates[2, :, step] = d_update, d_reset, d_candidate
-            d_recalled = np.concatenate([d_update, d_reset, d_recall])
-            d_recurrent += d_recalled @ before.T
-            d_state = (d_state - admitted + recurrent.T @ d_recalled) * self.carried[step]
+            d_state -= admitted
+            update *= d_state * (candidate - self.before[step])
+            np.subtract(admitted, admitted * candidate * candidate, out=candidate)
+            d_recall = candidate * reset
+            np.multiply(d_recall - d_recall * reset, recalled[step, 2], out=reset)
+            recalled[step, :2], recalled[step, 2] = gates[step, :2], d_recall
+            d_state += recurrent.T.dot(self.recalled[step])
+            if len(self.restarts[step]):
+                d_state[:, self.restarts[step]] = 0
+        d_recurrent[:] = (self.recalled @ self.before[:-1].mT).sum(axis=0)
         inputs = self.inputs.ravel().astype(np.intp)
-        for column, values in enumerate(d_gates.reshape(3 * hidden, -1)):
-            d_embedding[:, column] = np.bincount(inputs, values, self.shape.symbols)
+        for column in range(3 * hidden):
+            d_embedding[:, column] = np.bincount(inputs, self.gates[:, column].astype(float).ravel(), len(d_embedding))
         return gradient
 
 
+class _Softmax:
+    """A softmax along the middle axis of ``logits``, which it takes over, at the ``chosen`` place of each column."""
+
+    def __init__(self, logits: np.ndarray, chosen: np.ndarray):
+        blocks, options, columns = logits.shape
+        self.cells = (np.arange(blocks)[:, None] * options + chosen) * columns + np.arange(columns)
+        logits -= logits.max(axis=1, keepdims=True)
+        picked = logits.take(self.cells)
+        self.odds = np.exp(logits, out=logits)
+        self.totals = np.ones(options, logits.dtype) @ self.odds
+        self.log_probabilities = picked - np.log(self.totals)
+
+    def errors(self, weights: np.ndarray) -> np.ndarray:
+        """The slopes of the weighted negative log probabilities at the logits."""
+        self.odds *= (weights / self.totals)[:, None]
+        self.odds.put(self.cells, self.odds.take(self.cells) - weights)
+        return self.odds
+
+
 def train_on_stream(shape: NetworkShape, weights: np.ndarray, stream: np.ndarray, learning_rate: float) -> np.ndarray:
     """The weights after one pass of Adam over documents laid end to end, with one step per window."""
     lanes = max(1, min(shape.lanes, len(stream) // shape.window))
@@ -180,10 +209,8 @@ def _passes(
         yield rows, forward
 
 
-def _softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities in place, and return the log probability of its ``chosen`` row."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    return picked - np.log(totals)
+def _logistic_in_place(values: np.ndarray, half: np.ndarray) -> None:
+    values *= half
+    np.tanh(values, out=values)
+    values *= half
+    values += half
