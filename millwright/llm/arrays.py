@@ -22,9 +22,14 @@ def slice_bounds(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sl
     return (slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of a task in slices of bounded ``text`` size, which bounds the arrays made from them."""
-    return (batch[rows] for batch in batches for rows in slice_bounds(batch["text"], slice_bytes))
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in slices of bounded ``column`` size, which bounds the arrays made from them."""
+    for batch in batches:
+        yield from (batch[rows] for rows in slice_bounds(batch[column], slice_bytes))
+        # Workers live on from task to task, and what Arrow's allocator keeps is of no use to NumPy.
+        pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:

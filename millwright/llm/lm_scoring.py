@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.arrays import raw_bytes, slice_bounds
+from millwright.llm.arrays import raw_bytes, text_slices
 from millwright.llm.corpus import document_texts, one_row_per_id
 from millwright.llm.recurrent import NetworkShape, log_likelihoods, train_on_stream
 from millwright.llm.vocabulary import SYMBOL_TYPE, Vocabulary, count_vocabulary, encode_texts, rare_word_counts
@@ -113,7 +113,7 @@ def _score_symbols(encoded: DataFrame, vocabulary: Vocabulary, shape: NetworkSha
     log_masses = np.log10(vocabulary.masses)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slice_bounds(batch["symbols"], _SCORED_BYTES)):
+        for part in text_slices(batches, _SCORED_BYTES, "symbols"):
             data, offsets = raw_bytes(part["symbols"])
             stream, offsets = np.frombuffer(data, SYMBOL_TYPE), offsets // SYMBOL_TYPE.itemsize
             shares = log_likelihoods(shape, shared.value, stream, np.diff(offsets)) / math.log(10)

@@ -132,8 +132,10 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts, combined within the task as far as a bounded table allows."""
 
     def combined(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        totals = pa.Table.from_batches(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return pa.table({"word": totals["values"], "count": totals["counts_sum"]}).to_batches(2**16)
+        uncombined = pa.concat_batches(parts)
+        coded = uncombined["values"].dictionary_encode()
+        totals = np.bincount(coded.indices.to_numpy(), uncombined["counts"].to_numpy()).astype(np.int64)
+        return pa.table({"word": coded.dictionary, "count": totals}).to_batches(2**16)
 
     held = []
     for batch in text_slices(batches, _SLICE_BYTES):
