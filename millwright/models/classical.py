@@ -23,6 +23,9 @@ from millwright.models.examples import TrainingSet
 from millwright.models.preparation import Preparation
 from millwright.operators.splitting import SEED
 
+# Sums of weights leave floating-point noise, which must not pass for a reason to split a pure node.
+MIN_GAIN = 1e-12
+
 # Spark ML grows no deeper tree.
 _DEEPEST_TREE = 30
 _INPUTS_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
@@ -142,8 +145,7 @@ def _tree_settings(depth: int, smallest_leaf: int = 1) -> dict[str, int]:
     return {
         "maxDepth": depth,
         "minInstancesPerNode": smallest_leaf,
-        # Sums of weights leave floating-point noise, which must not pass for a reason to split a pure node.
-        "minInfoGain": 1e-12,
+        "minInfoGain": MIN_GAIN,
         "seed": SEED,
     }
 
