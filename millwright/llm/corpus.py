@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.operators.joins import BROADCAST_ROW_LIMIT
+from millwright.sources.storage import stage_table
 from millwright.sources.versions import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -15,16 +17,23 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+def one_row_per_id(
+    rows: DataFrame, key: str = "doc_id", content: str = "text", max_broadcast_ids: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Leave out the rows without an id; of rows that share an id, keep the one with the greatest ``content``.
 
-    A pass over the ids alone comes first, so a table with unique ids is not shuffled.
+    A pass over the ids alone comes first. If at most ``max_broadcast_ids`` of them repeat, only their rows are
+    shuffled; otherwise all rows are, for the same result. The choice is stored, so later passes do not repeat it.
     """
     rows = rows.where(F.isnotnull(key))
-    if rows.groupBy(key).count().where("count > 1").count() == 0:
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if (count := repeated.count()) == 0:
         return rows
-    row = F.struct("*")
-    return rows.groupBy(key).agg(F.max_by(row, F.struct(content, F.to_json(row))).alias("row")).select("row.*")
+    if count > max_broadcast_ids:
+        return _greatest_rows(rows, key, content)
+    repeated = F.broadcast(stage_table(repeated, "repeated-ids"))
+    single, rivals = (rows.join(repeated, rows[key] == repeated[key], how) for how in ("left_anti", "left_semi"))
+    return single.union(_greatest_rows(rivals, key, content))
 
 
 def document_texts(documents: DataFrame) -> DataFrame:
@@ -45,3 +54,10 @@ def in_fold(folds: int, fold: int) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _greatest_rows(rows: DataFrame, key: str, content: str) -> DataFrame:
+    """A stored table of one row per ``key``. A digest of the whole row decides between equal contents."""
+    row = F.struct("*")
+    greatest = F.max_by(row, F.struct(content, F.md5(F.to_json(row)))).alias("row")
+    return stage_table(rows.groupBy(key).agg(greatest).select("row"), "chosen-rows").select("row.*")

@@ -71,9 +71,13 @@ def test_an_empty_table_gives_no_rows(spark, corpus_dir, odd_rows):
     assert collect_all(steps, odd_rows.limit(0)) == dict.fromkeys(steps, [])
 
 
-def test_the_greatest_text_of_an_id_stays(odd_rows):
-    kept = one_row_per_id(odd_rows).where("doc_id < 4").select("doc_id", "text")
-    assert sorted(kept.collect()) == [(1, "twice"), (2, "more"), (3, None)]
+@pytest.mark.parametrize("max_broadcast_ids", [1, 2])
+def test_the_greatest_text_of_an_id_stays_and_is_chosen_only_once(odd_rows, capsys, max_broadcast_ids):
+    rows = odd_rows.select(F.lit(0).alias("first"), "*")
+    kept = one_row_per_id(rows, max_broadcast_ids=max_broadcast_ids)
+    assert sorted(kept.where("doc_id < 4").select("doc_id", "text").collect()) == [(1, "twice"), (2, "more"), (3, None)]
+    kept.explain()
+    assert kept.dtypes == rows.dtypes and "Aggregate" not in capsys.readouterr().out
 
 
 def test_operators_give_one_row_per_id_despite_clashing_columns(odd_rows):
