@@ -28,7 +28,7 @@ MIN_GAIN = 1e-12
 
 # Spark ML grows no deeper tree.
 _DEEPEST_TREE = 30
-_INPUTS_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
+_INPUTS_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
 # Declaring the classes saves Spark ML a pass, and keeps two probabilities even if one class is absent.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _WORKING_COLUMNS = {
@@ -126,13 +126,17 @@ def _decision_tree(_: TrainingSet, depth: int = 5, criterion: str = "gini", **si
 
 
 def _random_forest(
-    training: TrainingSet, trees: int = 100, depth: int = 10, inputs_per_split: str = "sqrt", **sizes: int
+    training: TrainingSet,
+    trees: int = 100,
+    depth: int = 10,
+    inputs_per_split: str = "sqrt",
+    bootstrap: bool = True,
+    **sizes: int,
 ) -> Estimator:
     inputs = max(1, math.floor(_INPUTS_PER_SPLIT[inputs_per_split](training.preparation.width)))
     # With cached node ids, a row need not descend each tree from its root again at every level.
-    return RandomForestRegressor(
-        numTrees=trees, featureSubsetStrategy=str(inputs), cacheNodeIds=True, **_tree_settings(depth, **sizes)
-    )
+    growth = _tree_settings(depth, **sizes) | {"cacheNodeIds": True}
+    return RandomForestRegressor(numTrees=trees, featureSubsetStrategy=str(inputs), bootstrap=bootstrap, **growth)
 
 
 def _gradient_boosting(
