@@ -231,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     command("study", _study, "input", "output")
     options = command("train", _train, "input", "output")
     options.add_argument("kind", choices=_TRAINERS)
-    options.add_argument("--shard-rows", type=int, default=SHARD_ROWS, help="rows that one task trains on")
+    options.add_argument("--shard-rows", type=int, default=SHARD_ROWS, help="rows per task; grows up to 40-fold")
     options.add_argument("--search-rows", type=int, default=SEARCH_ROWS, help="most rows per trial fit of the search")
     options = command("compare-supervised", _compare_supervised, "input", "output")
     options.add_argument("--settings", type=json.loads, help='tuned settings, e.g. {"random_forest": {"trees": 400}}')
