@@ -29,3 +29,23 @@ def training(spark):
 def test_long_histories_get_few_shards_of_bounded_size():
     assert [shard_count(rows) for rows in (0, 10**4, 10**5, 10**6, 10**7)] == [1, 1, 8, 12, 24]
     assert all(400_000 < rows / shard_count(rows) <= 500_000 for rows in (10**7, 10**8, 10**10))
+
+
+def test_a_forest_grown_in_groves_has_all_its_trees_and_survives_saving(spark, training, monkeypatch, tmp_path):
+    grown, fit = [], RandomForestRegressor._fit
+
+    def note_grove(estimator, rows):
+        grown.append((estimator.getNumTrees(), estimator.getCacheNodeIds(), rows.count()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "_fit", note_grove)
+    forest = fit_classifier(Candidate("random_forest", {"trees": 25, "depth": 3}), replace(training, size=10**8))
+    trees = forest.fitted.trees
+    assert grown == [(13, False, 400), (12, False, 400)]
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 25
+    assert forest.fitted.featureImportances.toArray().sum() == pytest.approx(1)
+    scored = forest.score(training.rows).take(3)
+    for row in scored:
+        assert row.score == pytest.approx(np.mean([tree.predict(Vectors.dense(row.inputs)) for tree in trees]))
+    publish_artifact(spark, Artifact(forest, "random_forest", 0.5), str(tmp_path))
+    assert load_artifact(spark, str(tmp_path)).model.score(training.rows).take(3) == scored
