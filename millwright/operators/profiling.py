@@ -10,12 +10,13 @@ from millwright.functions.cells import is_missing
 from millwright.functions.numbers import percent
 from millwright.functions.rules import in_range, not_met
 from millwright.operators.cleaning import clean_cells
+from millwright.operators.counting import cell_counts
 from millwright.operators.layout import as_rows, one_row_each
 
 
 def column_profile(raw: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """Per column: present and missing cells, distinct values ("missing" being one) and the commonest value."""
-    counted = _cells(raw, columns).groupBy("column_name", "cell").count().withColumn("missing", is_missing("cell"))
+    counted = cell_counts(raw, columns).withColumn("missing", is_missing("cell"))
     missing, count = F.col("missing"), F.col("count")
     missing_count = F.sum(F.when(missing, count).otherwise(0))
     commonest = F.min(F.when(~missing, F.struct((-count).alias("rarity"), "cell")))
@@ -91,8 +92,3 @@ def bad_cell_summary(lines: DataFrame) -> DataFrame:
         (line_count - sum(map(F.col, kinds))).alias("valid_cells"),
         F.coalesce("invalid_values", F.array()).alias("invalid_values"),
     )
-
-
-def _cells(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    texts = raw.select(*(F.col(name).cast("string") for name in columns))
-    return texts.unpivot([], list(columns), "column_name", "cell")
