@@ -49,3 +49,8 @@ def test_a_forest_grown_in_groves_has_all_its_trees_and_survives_saving(spark, t
         assert row.score == pytest.approx(np.mean([tree.predict(Vectors.dense(row.inputs)) for tree in trees]))
     publish_artifact(spark, Artifact(forest, "random_forest", 0.5), str(tmp_path))
     assert load_artifact(spark, str(tmp_path)).model.score(training.rows).take(3) == scored
+
+
+def test_fewer_forests_grow_at_once_when_their_shards_fill_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [tuning.forests_at_once(spark.range(1000, numPartitions=times * cores)) for times in (1, 2)] == [2, 1]
