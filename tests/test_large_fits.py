@@ -51,6 +51,21 @@ def test_a_forest_grown_in_groves_has_all_its_trees_and_survives_saving(spark, t
     assert load_artifact(spark, str(tmp_path)).model.score(training.rows).take(3) == scored
 
 
+def test_a_boosting_pass_takes_one_task_per_core_and_reads_every_shard(spark, training, monkeypatch):
+    context, tasks, reduce = spark.sparkContext, [], RDD.treeReduce
+
+    def note_tasks(sums, *arguments):
+        tasks.append(sums.getNumPartitions())
+        return reduce(sums, *arguments)
+
+    monkeypatch.setattr(RDD, "treeReduce", note_tasks)
+    row = {"fold": 0, "bins": np.zeros((1, 1), np.uint8), "weights": np.ones(1), "draws": np.ones(1, np.uint64)}
+    shards = [row | {"signs": np.array([sign])} for sign in (1, -1, -1) * context.defaultParallelism]
+    stump = Candidate("gradient_boosting", {"trees": 1, "depth": 1}).estimator(training)
+    ((tree,),) = boosting_trials._grow(context.parallelize(shards, len(shards)), 1, [stump])
+    assert tasks == [context.defaultParallelism] and tree.leaves[0] == pytest.approx(-1 / 3)
+
+
 def test_fewer_forests_grow_at_once_when_their_shards_fill_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert [tuning.forests_at_once(spark.range(1000, numPartitions=times * cores)) for times in (1, 2)] == [2, 1]
