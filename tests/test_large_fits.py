@@ -51,6 +51,20 @@ def test_a_forest_grown_in_groves_has_all_its_trees_and_survives_saving(spark, t
     assert load_artifact(spark, str(tmp_path)).model.score(training.rows).take(3) == scored
 
 
+def test_a_large_network_is_collected_once_per_epoch_and_not_once_per_shard(training, monkeypatch):
+    sizes, collect = [], type(training.rows).collect
+
+    def note_size(rows):
+        collected = collect(rows)
+        sizes.append(len(collected))
+        return collected
+
+    monkeypatch.setattr(type(training.rows), "collect", note_size)
+    recipe = replace(BASELINE_NETWORK, architecture=Architecture((2, 128, 128, 1)), max_epochs=1)
+    network_training.train_networks([training], [recipe], 4)
+    assert sizes == [1, 1]
+
+
 def test_a_boosting_pass_takes_one_task_per_core_and_reads_every_shard(spark, training, monkeypatch):
     context, tasks, reduce = spark.sparkContext, [], RDD.treeReduce
 
