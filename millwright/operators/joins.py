@@ -31,24 +31,27 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
+    width: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``lookup`` of any size with few rows per key.
 
     A small lookup is broadcast. Otherwise one pass over the key column finds the hot keys, their rows are
     salted by the ``spread_by`` columns, and only their lookup rows are replicated. Null keys match nothing
     and are spread as well. ``how`` is an inner or a left join type. If ``rows`` is costly to compute,
-    ``like`` names a cheaper frame with the same hot keys.
+    ``like`` names a cheaper frame with the same hot keys. ``width`` fixes the number of tasks of a salted join.
     """
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     (frequent,) = (rows if like is None else like).freqItems([key], _HOT_KEY_SHARE).first()
     hot = F.col(key).isin([value for value in frequent if value is not None])
-    salts = shuffle_width(rows.sparkSession)
+    salts = width or shuffle_width(rows.sparkSession)
     row_salt = F.when(hot | F.isnull(key), F.pmod(F.hash(*spread_by), salts)).otherwise(0)
     lookup_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", row_salt)
+    salted, replicated = rows.withColumn("_salt", row_salt), lookup.withColumn("_salt", lookup_salt)
+    if width:
+        salted, replicated = (side.repartition(width, key, "_salt") for side in (salted, replicated))
     # Spark sizes exploded rows like the compressed table they came from, and without a hint might broadcast them.
-    return salted.join(lookup.withColumn("_salt", lookup_salt).hint("merge"), [key, "_salt"], how).drop("_salt")
+    return salted.join(replicated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def tiled_join(

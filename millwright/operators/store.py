@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from millwright.columns import LABELS, MEASUREMENTS, READING_COLUMNS, TARGET
 from millwright.functions.numbers import finite, sum_or_zero
 from millwright.functions.rules import in_range, labels_agree, largest_flag, not_met, prefix_matches
+from millwright.operators.counting import cell_counts
 from millwright.operators.joins import lookup_join
 from millwright.operators.layout import as_rows, union_all
+from millwright.session import shuffle_width
 from millwright.sources.storage import stage_table
 
 DETAILS_VIEW = "failure_observation_details"
@@ -90,21 +92,32 @@ def label_mismatches(failures: DataFrame) -> DataFrame:
 
 
 def orphan_rows(store: Store) -> DataFrame:
-    """The keys of the rows that lack a partner in a related table."""
+    """The keys of the rows that lack a partner in a related table. Larger tables get more tasks, not larger ones."""
+    width = shuffle_width(store.products.sparkSession, sum(getattr(store, table).count() for table in STORE_TABLES))
+
+    def joined(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+        return left.repartition(width, key).join(right.repartition(width, key).hint("merge"), key, how)
 
     def listed(rows: DataFrame, problem: Column | str, key: str) -> DataFrame:
         return rows.select(F.lit(problem).alias("problem"), F.col(key).cast("string").alias("row_key"))
 
     observed = store.observations.select("udi", F.lit(True).alias("observed"))
     labelled = store.failures.select("udi", F.lit(True).alias("labelled"))
-    unpaired = observed.join(labelled, "udi", "full").where(F.isnull("observed") | F.isnull("labelled"))
+    unpaired = joined(observed, labelled, "udi", "full").where(F.isnull("observed") | F.isnull("labelled"))
     lacking = F.when(F.col("observed"), "observation_without_labels").otherwise("labels_without_observation")
-    unobserved = store.products.join(store.observations.select("product_id").distinct(), "product_id", "left_anti")
+    known = store.products.select("product_id", F.lit(True).alias("known"))
+    uses = cell_counts(store.observations, ["product_id"]).select(F.col("cell").alias("product_id"), "count")
+    one_sided = joined(known, uses, "product_id", "full").where(F.isnull("known") | F.isnull("count"))
+    unmatched = stage_table(one_sided, "unmatched-products")
+    unknown = unmatched.where(F.isnull("known")).select("product_id")
+    references = store.observations.select("udi", "product_id")
+    dangling = lookup_join(references, unknown, "product_id", ["udi"], width=width)
+    without_product = union_all([dangling, references.where(F.isnull("product_id"))])
     return union_all(
         [
-            listed(store.join_products(store.observations, "left_anti"), "observation_without_product", "udi"),
+            listed(without_product, "observation_without_product", "udi"),
             listed(unpaired, lacking, "udi"),
-            listed(unobserved, "product_without_observation", "product_id"),
+            listed(unmatched.where("known"), "product_without_observation", "product_id"),
         ]
     )
 

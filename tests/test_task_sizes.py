@@ -23,3 +23,19 @@ def test_a_profile_adds_up_its_batches_in_a_shuffle_as_wide_as_its_cells(spark,
     assert f", {session.shuffle_width(spark, 200)}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert session.shuffle_width(spark, 10**6) == 10**5
     assert_same_rows(profile.collect(), [("id", 100, 0, 0.0, 100, "0", 1), ("kind", 50, 50, 50.0, 2, "L", 50)])
+
+
+def test_orphans_are_found_in_shuffles_sized_by_the_tables(spark, no_broadcast, capsys):
+    named = ["L1", "L1", "gone", "gone", None]
+    rows = {
+        "products": [{"product_id": name} for name in ("L1", "L2", "L2", None)],
+        "observations": [{"udi": udi, "product_id": name} for udi, name in enumerate(named, start=1)],
+        "failures": [{"udi": udi} for udi in range(2, 7)],
+    }
+    orphans = orphan_rows(Store(lambda name: table(spark, name, rows[name])))
+    orphans.explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+    expected = [("observation_without_labels", "1"), ("labels_without_observation", "6")]
+    expected += [("observation_without_product", udi) for udi in "345"]
+    expected += [("product_without_observation", name) for name in ("L2", "L2", None)]
+    assert_same_rows(orphans.collect(), expected)
