@@ -20,7 +20,6 @@ from millwright.jobs import analytics, answering, feature_study, ingest, quality
 from millwright.models.artifacts import load_artifact
 from millwright.models.examples import SHARD_ROWS, prepare_examples
 from millwright.models.scoring import score_with_both, with_failure_risk
-from millwright.models.tuning import SEARCH_ROWS
 from millwright.operators.top_matches import Cutoff
 from millwright.plans.catalog import ready_made_queries
 from millwright.session import create_session
@@ -232,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("train", _train, "input", "output")
     options.add_argument("kind", choices=_TRAINERS)
     options.add_argument("--shard-rows", type=int, default=SHARD_ROWS, help="rows per task; grows up to 40-fold")
-    options.add_argument("--search-rows", type=int, default=SEARCH_ROWS, help="most rows per trial fit of the search")
+    options.add_argument("--search-rows", type=int, help="sample so many rows per trial fit instead of using all")
     options = command("compare-supervised", _compare_supervised, "input", "output")
     options.add_argument("--settings", type=json.loads, help='tuned settings, e.g. {"random_forest": {"trees": 400}}')
     command("compare", _compare, "input", "classifier", "detector")
